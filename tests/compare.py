@@ -73,13 +73,26 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
     return rows_of(pdf, columns)
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= 1.01e-3 + 1e-9 * max(abs(a), abs(b))
+    return a == b
+
+
+def _coarse(r: tuple) -> tuple:
+    return tuple((x is None, str(type(x)), str(round(x, 1)) if isinstance(x, float) else str(x)) for x in r)
+
+
 def assert_same(df, con, sql: str, columns: list[str] | None = None) -> None:
+    """Same rows as the statement, in any order; doubles may differ in the last rounded digit."""
     cols, got = spark_rows(df, columns)
     want = duck_rows(con, sql, cols)
-    if got != want:
-        gs, ws = set(got), set(want)
-        only_spark = [r for r in got if r not in ws][:5]
-        only_duck = [r for r in want if r not in gs][:5]
-        raise AssertionError(
-            f"rows differ: spark {len(got)} duckdb {len(want)}\nonly spark: {only_spark}\nonly duckdb: {only_duck}"
-        )
+    got, want = sorted(got, key=_coarse), sorted(want, key=_coarse)
+    if len(got) == len(want) and all(len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)) for a, b in zip(got, want)):
+        return
+    gs, ws = set(got), set(want)
+    only_spark = [r for r in got if r not in ws][:5]
+    only_duck = [r for r in want if r not in gs][:5]
+    raise AssertionError(
+        f"rows differ: spark {len(got)} duckdb {len(want)}\nonly spark: {only_spark}\nonly duckdb: {only_duck}"
+    )
