@@ -166,17 +166,31 @@ def gold_inequality(raw_income: DataFrame) -> DataFrame:
     return _municipal_gold(g, F.coalesce(F.col("_district"), F.lit("")), F.col("unit"))
 
 
+def gold_municipal(raw_income: DataFrame) -> DataFrame:
+    """All income and inequality Gold rows (city and district level) from one scan and one aggregation.
+
+    Equal to the union of gold_income_city, gold_income_district and
+    gold_inequality: the income families and the published inequality measures
+    are spread into detail rows once, and a two-set grouping produces the city
+    and the district rows together.
+    """
+    cols = income_measure_columns(raw_income.columns)
+    measures = [(c, income_variable(c), "eur") for c in cols] + [m for m in INEQUALITY_MEASURES if m[0] in raw_income.columns]
+    details = _melt(_income_base(raw_income), measures)
+    g = (
+        details.groupingSets([["_city", "variable", "unit", "_year"], ["_city", "_district", "variable", "unit", "_year"]],
+                             "_city", "_district", "variable", "unit", "_year")
+        .agg(F.avg("value").alias("value"), F.grouping("_district").alias("_city_level"))
+        .filter((F.col("_city_level") == 1) | F.col("_district").isNotNull())
+    )
+    return _municipal_gold(g, F.coalesce(F.col("_district"), F.lit("")), F.col("unit"))
+
+
 def gold_union_parts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     employment = silver_employment(read_table(spark, data_dir, "employment_rows"))
     income = read_table(spark, data_dir, "income_rows")
     accidents = silver_accidents(read_table(spark, data_dir, "accident_records"))
-    return [
-        gold_employment(employment),
-        gold_income_city(income),
-        gold_income_district(income),
-        gold_inequality(income),
-        gold_traffic_accidents(accidents),
-    ]
+    return [gold_employment(employment), gold_municipal(income), gold_traffic_accidents(accidents)]
 
 
 def gold_union(spark: SparkSession, data_dir: str) -> DataFrame:
