@@ -90,11 +90,10 @@ def employment_load_report(raw: DataFrame, cities: Cities = TARGET_CITIES) -> Da
     )
 
 
-def silver_accidents(raw: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
-    """One row per distinct raw accident row, with city, district, date, severity and type."""
-    d = raw.distinct()
+def accident_columns(rows: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
+    """Row-by-row harmonisation of accident rows (both layouts); no deduplication."""
     district = F.trim(F.col("nom_districte"))
-    return d.select(
+    return rows.select(
         "source_file",
         "line_no",
         city_from_municipio("municipio", cities).alias("city"),
@@ -106,6 +105,11 @@ def silver_accidents(raw: DataFrame, cities: Cities = TARGET_CITIES) -> DataFram
     )
 
 
+def silver_accidents(raw: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
+    """One row per distinct raw accident row, with city, district, date, severity and type."""
+    return accident_columns(raw.distinct(), cities)
+
+
 def accident_load_report(silver: DataFrame) -> DataFrame:
     """Per accident file: rows kept and rows without a date."""
     return silver.groupBy("source_file").agg(
