@@ -47,27 +47,19 @@ def normalize_period(c: Column | str) -> tuple[Column, Column]:
     return date, grain
 
 
-DAY_FIRST_PATTERN = r"^\s*([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?:\s|$)"
+DAY_FIRST_PATTERN = r"^\s*([0-9]{1,2}/[0-9]{1,2}/[0-9]{4})(?:\s|$)"
 
 
 def day_first_date(c: Column | str) -> Column:
     """Date of a day-first text such as ``5/3/2023`` or ``05/03/2023 0:00:00``; null if impossible."""
-    c = col_of(c)
-    return ymd_date(
-        F.regexp_extract(c, DAY_FIRST_PATTERN, 3),
-        F.regexp_extract(c, DAY_FIRST_PATTERN, 2),
-        F.regexp_extract(c, DAY_FIRST_PATTERN, 1),
-    )
+    return F.try_to_date(F.regexp_extract(col_of(c), DAY_FIRST_PATTERN, 1), "d/M/yyyy")
 
 
 def ymd_date(y: Column, m: Column, d: Column) -> Column:
-    """Date from year, month and day texts; null when any is missing or the date is impossible."""
-    yy = F.regexp_extract(F.trim(y), r"^([0-9]{4})$", 1)
-    mm = F.regexp_extract(F.trim(m), r"^([0-9]{1,2})$", 1)
-    dd = F.regexp_extract(F.trim(d), r"^([0-9]{1,2})$", 1)
-    text = F.concat_ws("-", yy, F.lpad(mm, 2, "0"), F.lpad(dd, 2, "0"))
-    ok = (yy != "") & (mm != "") & (dd != "")
-    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
+    """Date from year, month and day texts; null when any is missing, not a number or the date is impossible."""
+    parts = F.concat_ws("-", F.trim(y), F.trim(m), F.trim(d))
+    ok = F.concat_ws("-", y, m, d).rlike(r"^\s*[0-9]{4}\s*-\s*[0-9]{1,2}\s*-\s*[0-9]{1,2}\s*$")
+    return F.when(ok, F.try_to_date(parts, "yyyy-M-d"))
 
 
 # DuckDB spellings.

@@ -135,17 +135,21 @@ def align_series(gold: DataFrame) -> DataFrame:
 
 
 def minmax_city_profile(gold: DataFrame) -> DataFrame:
-    """Latest city value per variable scaled 0-100 across cities; missing pairs score 0."""
+    """Latest city value per variable scaled 0-100 across cities; missing pairs score 0.
+
+    The list of all cities is attached with a window over the small
+    (city, variable) aggregate, so the Gold rows are read once.
+    """
     rows = city_level(gold)
     latest = rows.groupBy("city", "variable").agg(
         F.max_by(F.col("value"), F.struct("date", "value")).alias("value")
-    )
+    ).select("*", F.collect_set("city").over(Window.partitionBy()).alias("all_cities"))
     stats = latest.groupBy("variable").agg(
-        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n")
+        F.min("value").alias("lo"), F.max("value").alias("hi"), F.count("*").alias("n"),
+        F.first("all_cities").alias("all_cities"),
     ).filter(F.col("n") >= 2)
-    all_cities = rows.select(F.array_sort(F.collect_set("city"))).scalar()
-    grid = stats.select("variable", "lo", "hi", F.explode(all_cities).alias("city"))
-    scored = grid.join(latest, ["city", "variable"], "left")
+    grid = stats.select("variable", "lo", "hi", F.explode("all_cities").alias("city"))
+    scored = grid.join(latest.select("city", "variable", "value"), ["city", "variable"], "left")
     score = (
         F.when(F.col("value").isNull(), F.lit(0.0))
         .when(F.col("hi") == F.col("lo"), F.lit(100.0))

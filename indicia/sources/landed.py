@@ -126,23 +126,27 @@ def csv_files(files: DataFrame) -> DataFrame:
 
 
 def bronze_inventory(files: DataFrame) -> DataFrame:
-    """Per landed file: scope, source, extension, bytes; for CSV files encoding, delimiter, columns, data lines."""
-    ext = extension(F.col("path"))
-    text = decoded_text(F.col("content"))
-    lines = split_lines(text)
-    h = header_index(lines)
-    header = F.get(lines, h)
-    delim = sniff_delimiter(header)
-    fields = split_fields(header, delim)
-    csv = ext == "csv"
-    data_lines = F.greatest(F.size(lines) - h - 1, F.lit(0)).cast("long")
-    return files.select(
-        "file_id", "path", "scope", "source", ext.alias("extension"),
+    """Per landed file: scope, source, extension, bytes; for CSV files encoding, delimiter, columns, data lines.
+
+    Built in stages (text, lines, header, delimiter, fields) so each step is
+    computed once per file instead of once per output column.
+    """
+    d = files.select(
+        "file_id", "path", "scope", "source", extension(F.col("path")).alias("extension"),
         F.length("content").cast("long").alias("bytes"),
-        F.when(csv, encoding_name(F.col("content"))).alias("encoding"),
-        F.when(csv & (F.size(lines) > 0), delim).alias("delimiter"),
-        F.when(csv & (F.size(lines) > 0), F.array_join(F.slice(fields, 1, INVENTORY_COLUMNS), "|")).alias("columns"),
-        F.when(csv, F.when(F.size(lines) > 0, data_lines).otherwise(F.lit(0).cast("long"))).alias("data_lines"),
+        F.when(is_csv(F.col("path")), encoding_name(F.col("content"))).alias("encoding"),
+        F.when(is_csv(F.col("path")), split_lines(decoded_text(F.col("content")))).alias("lines"),
+    )
+    d = d.select("*", header_index(F.col("lines")).alias("h"))
+    d = d.select("*", F.get(F.col("lines"), F.col("h")).alias("header"))
+    d = d.select("*", sniff_delimiter(F.col("header")).alias("delim"))
+    d = d.select("*", split_fields(F.col("header"), F.col("delim")).alias("fields"))
+    has_lines = F.size("lines") > 0
+    return d.select(
+        "file_id", "path", "scope", "source", "extension", "bytes", "encoding",
+        F.when(has_lines, F.col("delim")).alias("delimiter"),
+        F.when(has_lines, F.array_join(F.slice("fields", 1, INVENTORY_COLUMNS), "|")).alias("columns"),
+        F.when(F.col("lines").isNotNull(), F.greatest(F.size("lines") - F.col("h") - 1, F.lit(0)).cast("long")).alias("data_lines"),
     )
 
 
