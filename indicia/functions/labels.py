@@ -60,3 +60,110 @@ def sql_format_compact(expr: str) -> str:
         f"WHEN abs({expr}) >= 1000 THEN translate(format('{{:,.1f}}', {expr} / 1000), ',.', '.,') || ' mil' "
         f"ELSE {sql_format_display(expr)} END)"
     )
+
+
+# Display labels of indicator variables (fallback: underscores as spaces, first letter capital).
+VARIABLE_LABELS = (
+    ("population_total", "Poblacion total"),
+    ("unemployed_registered", "Paro registrado"),
+    ("contracts_registered", "Contratos registrados"),
+    ("job_seekers", "Demandantes de empleo"),
+    ("income", "Renta"),
+    ("income_median", "Renta mediana"),
+    ("income_per_household", "Renta por hogar"),
+    ("income_per_person", "Renta por persona"),
+    ("mobility_resources_records", "Registros de movilidad"),
+    ("gini_inequality", "Desigualdad Gini"),
+    ("inequality_p80p20", "Desigualdad P80/P20"),
+    ("traffic_accidents", "Accidentes de trafico"),
+    ("population_resident", "Poblacion residente"),
+    ("median_age", "Edad mediana"),
+    ("life_expectancy", "Esperanza de vida"),
+    ("households_total", "Numero de hogares"),
+    ("household_size", "Tamano medio del hogar"),
+    ("vacant_dwellings_pct", "Viviendas vacias"),
+    ("rent_mean_eur_m2_year", "Alquiler medio anual por m2"),
+    ("rent_mean_monthly", "Alquiler medio mensual"),
+    ("rent_median_monthly", "Mediana del alquiler mensual"),
+    ("house_price_mean", "Precio medio de la vivienda"),
+    ("house_price_mean_m2", "Precio medio de vivienda por m2"),
+    ("unemployment_rate", "Tasa de desempleo"),
+    ("activity_rate", "Tasa de actividad"),
+    ("services_employment_share", "Empleo en servicios"),
+    ("industry_employment_share", "Empleo en industria"),
+    ("net_income_household", "Renta neta media por hogar"),
+    ("net_income_per_capita", "Renta neta media por habitante"),
+    ("net_income_consumption_unit", "Renta neta por unidad de consumo"),
+    ("commute_car_pct", "Desplazamientos al trabajo en coche"),
+    ("commute_walk_pct", "Desplazamientos al trabajo a pie"),
+    ("commute_public_transport_pct", "Desplazamientos al trabajo en transporte publico"),
+    ("commute_duration_minutes", "Duracion del desplazamiento al trabajo"),
+    ("tourism_overnight_stays", "Pernoctaciones turisticas"),
+    ("tourism_beds", "Plazas turisticas"),
+    ("cpi_general_change_pct", "Variacion anual del IPC general"),
+    ("cpi_food_change_pct", "Variacion anual del IPC de alimentos"),
+    ("cpi_housing_energy_change_pct", "Variacion anual del IPC de vivienda y energia"),
+    ("cpi_transport_change_pct", "Variacion anual del IPC de transporte"),
+    ("cpi_hospitality_change_pct", "Variacion anual del IPC de restauracion y alojamiento"),
+    ("rent_price_change_pct", "Variacion anual del precio del alquiler"),
+    ("rent_price_index", "Indice del precio del alquiler"),
+    ("business_local_units", "Locales empresariales activos"),
+    ("business_local_units_no_employees", "Locales empresariales sin asalariados"),
+)
+
+# Longer metric descriptions of indicator variables (fallback: the variable label).
+METRIC_LABELS = (
+    ("population_total", "Poblacion municipal total"),
+    ("unemployed_registered", "Personas en paro registrado por ciudad y mes"),
+    ("contracts_registered", "Contratos registrados por ciudad y mes"),
+    ("job_seekers", "Demandantes de empleo por ciudad y mes"),
+    ("income", "Indicador municipal de renta media"),
+    ("income_median", "Indicador municipal de renta mediana"),
+    ("income_per_household", "Renta por hogar"),
+    ("income_per_person", "Renta por persona"),
+    ("mobility_resources_records", "Numero de registros en recursos municipales de movilidad"),
+    ("gini_inequality", "Indice de Gini de desigualdad de renta por ciudad y ano"),
+    ("inequality_p80p20", "Ratio P80/P20 de desigualdad de renta por ciudad y ano"),
+    ("traffic_accidents", "Accidentes de trafico registrados por ciudad y ano"),
+    ("population_resident", "Poblacion residente anual de Indicadores Urbanos"),
+    ("rent_mean_monthly", "Gasto medio mensual de alquiler de vivienda habitual"),
+    ("rent_median_monthly", "Mediana mensual de alquiler de vivienda habitual"),
+    ("house_price_mean", "Precio medio de compraventa de vivienda"),
+    ("house_price_mean_m2", "Precio medio de compraventa por metro cuadrado"),
+    ("unemployment_rate", "Porcentaje de poblacion activa desempleada"),
+    ("activity_rate", "Tasa de actividad urbana"),
+    ("services_employment_share", "Proporcion del empleo urbano en el sector servicios"),
+    ("industry_employment_share", "Proporcion del empleo urbano en industria"),
+    ("net_income_household", "Renta neta media anual de los hogares"),
+    ("net_income_per_capita", "Renta neta media anual por habitante"),
+    ("net_income_consumption_unit", "Renta neta media anual por unidad de consumo"),
+    ("tourism_overnight_stays", "Numero anual de pernoctaciones turisticas"),
+    ("tourism_beds", "Plazas disponibles en establecimientos turisticos"),
+    ("cpi_general_change_pct", "Variacion de la media anual del IPC provincial general"),
+    ("cpi_housing_energy_change_pct", "Variacion del IPC provincial de vivienda, agua, electricidad y gas"),
+    ("rent_price_change_pct", "Variacion anual municipal del IPVA"),
+    ("business_local_units", "Unidades locales activas en la provincia asociada"),
+)
+
+
+def _lookup(pairs, key: Column) -> Column:
+    return F.try_element_at(F.create_map(*[F.lit(x) for pair in pairs for x in pair]), key)
+
+
+def fallback_label(variable: Column) -> Column:
+    t = F.replace(variable, F.lit("_"), F.lit(" "))
+    return F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
+
+
+def variable_label(variable: Column) -> Column:
+    return F.coalesce(_lookup(VARIABLE_LABELS, variable), fallback_label(variable))
+
+
+def metric_label(variable: Column) -> Column:
+    return F.coalesce(_lookup(METRIC_LABELS, variable), variable_label(variable))
+
+
+def geo_text(city: Column, district: Column, neighborhood: Column) -> Column:
+    """Non-blank neighbourhood, district and city joined by ', ' (finest first)."""
+    parts = [F.when(F.trim(c) != "", F.trim(c)) for c in (neighborhood, district, city)]
+    return F.concat_ws(", ", *parts)
