@@ -179,3 +179,26 @@ SELECT source_file, line_no,
        coalesce(trim(tipo_accidente), trim(descripcio_tipus_accident)) AS accident_type
 FROM (SELECT DISTINCT * FROM accident_records) r
 """
+
+
+def silver_load_report(employment_raw: DataFrame, accident_raw: DataFrame) -> DataFrame:
+    """Per input file of the Silver layer: status, rows kept and a note.
+
+    ``OK`` when rows were kept, ``EMPTY`` when none were; the note gives the
+    rows read (employment) or the rows without a date (accidents).
+    """
+    emp = employment_load_report(employment_raw).select(
+        F.lit("silver_employment").alias("table_name"), "source_file",
+        F.when(F.col("rows_kept") > 0, F.lit("OK")).otherwise(F.lit("EMPTY")).alias("status"),
+        "rows_kept", F.format_string("%d rows read, %d data rows", "rows_read", "data_rows").alias("note"),
+    )
+    acc = accident_load_report(silver_accidents(accident_raw)).select(
+        F.lit("silver_accidents").alias("table_name"), "source_file",
+        F.when(F.col("rows_kept") > 0, F.lit("OK")).otherwise(F.lit("EMPTY")).alias("status"),
+        "rows_kept", F.format_string("%d rows without date", "rows_without_date").alias("note"),
+    )
+    return emp.unionByName(acc)
+
+
+def silver_load_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_load_report(read_table(spark, data_dir, "employment_rows"), read_table(spark, data_dir, "accident_records"))
