@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicia.operators.mobility import MONTHLY_ACCIDENTS_SQL
 from indicia.operators.silver import accident_columns
 from indicia.streaming.common import latest, run_dirs, table_stream, upsert_version
 
@@ -49,3 +50,7 @@ def accident_counts_stream_query(spark: SparkSession, data_dir: str) -> DataFram
     start_accident_counts(spark, table_stream(spark, data_dir, "accident_records"), table_dir, checkpoint).awaitTermination()
     out = latest(spark, table_dir)
     return out.select("city", "period", F.col("accidents").cast("long")) if out is not None else spark.createDataFrame([], "city string, period string, accidents long")
+
+
+# After the whole stream the table equals the monthly counts over the whole accident table.
+ACCIDENT_COUNTS_STREAM_SQL = MONTHLY_ACCIDENTS_SQL

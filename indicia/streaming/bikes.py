@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from indicia.operators.bikes import EPOCH_MS_THRESHOLD, FEED_SEPARATOR, NUMERIC_PATTERN, TEXT_TIME_FORMAT
+from indicia.operators.bikes import DAILY_BIKE_USAGE_SQL, EPOCH_MS_THRESHOLD, FEED_SEPARATOR, NUMERIC_PATTERN, TEXT_TIME_FORMAT
 from indicia.plans.tables import write_version
 from indicia.streaming.common import latest, run_dirs, table_stream, version_before
 
@@ -96,3 +96,7 @@ def bike_usage_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     start_bike_usage(spark, table_stream(spark, data_dir, "bike_readings"), table_dir, checkpoint).awaitTermination()
     out = latest(spark, f"{table_dir}/daily")
     return out if out is not None else spark.createDataFrame([], "feed string, day date, mean_usage double, readings long")
+
+
+# After the whole stream the daily table equals the daily means over the whole readings table.
+BIKE_USAGE_STREAM_SQL = DAILY_BIKE_USAGE_SQL

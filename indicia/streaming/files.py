@@ -57,3 +57,13 @@ def incremental_file_ingest_query(spark: SparkSession, data_dir: str) -> DataFra
     raw_dir, checkpoint = run_dirs(spark, "file_ingest")
     start_file_ingest(spark, table_stream(spark, data_dir, "landed_files"), raw_dir, checkpoint).awaitTermination()
     return ingested_files(spark, raw_dir)
+
+
+# After the whole stream: the first landing of every (path, content) pair in landing order.
+INCREMENTAL_FILE_INGEST_SQL = """
+SELECT file_id, path, landed_at FROM (
+  SELECT file_id, path, landed_at,
+         row_number() OVER (PARTITION BY path, sha256(content) ORDER BY landed_at, file_id) AS rn
+  FROM landed_files) f
+WHERE rn = 1
+"""
