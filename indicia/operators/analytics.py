@@ -363,3 +363,22 @@ x AS (SELECT city, 'ratio' AS basis, ratio AS score, 0 AS pref FROM c WHERE rank
       UNION ALL SELECT city, 'contracts', value, 1 FROM m)
 SELECT city, basis, score FROM x ORDER BY pref, score DESC, city LIMIT 1
 """
+
+
+MUNICIPAL_INCOME_VARIABLES = INCOME_PREFERENCE
+
+
+def income_source_fallback(municipal_income: DataFrame, national_income: DataFrame) -> DataFrame:
+    """Income series per city: the municipal series where the city has any, else the national one."""
+    municipal = city_level(municipal_income).filter(F.col("variable").isin(*MUNICIPAL_INCOME_VARIABLES))
+    national = national_income.join(municipal.select("city").distinct(), "city", "left_anti")
+    cols = ["city", "variable", "date", "value", "source"]
+    return municipal.select(*cols).unionByName(national.select(*cols))
+
+
+def income_source_fallback_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicia.operators.national import gold_national, silver_national_tables
+
+    national = gold_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")))
+    national_income = national.filter(F.col("variable").startswith("net_income"))
+    return income_source_fallback(gold_income_city(read_table(spark, data_dir, "income_rows")), national_income)

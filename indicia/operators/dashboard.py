@@ -190,3 +190,47 @@ FORMAT_REPORT_VALUES_SQL = f"""
 SELECT city, variable, date, {sql_format_display('value')} AS display, {sql_format_compact('value')} AS compact
 FROM ({GOLD_EMPLOYMENT_SQL}) g
 """
+
+
+# Headline variables of the city series panel.
+CITY_SERIES_VARIABLES = (
+    "unemployed_registered", "contracts_registered", "job_seekers", "income", "income_median",
+    "income_per_household", "income_per_person", "gini_inequality", "inequality_p80p20", "traffic_accidents",
+)
+BLANK_QUALITY = "Baja"
+
+
+def quality_distribution(observations: DataFrame) -> DataFrame:
+    """Rows and share per quality label of the observations; a blank label counts as 'Baja'."""
+    q = F.when(F.trim(F.coalesce("quality", F.lit(""))) == "", F.lit(BLANK_QUALITY)).otherwise(F.initcap(F.trim("quality")))
+    g = observations.groupBy(q.alias("quality")).agg(F.count("*").alias("rows"))
+    return g.select("quality", "rows", F.round(100 * F.col("rows") / F.sum("rows").over(Window.partitionBy()), 1).alias("share_pct"))
+
+
+def city_series(gold: DataFrame, variables=CITY_SERIES_VARIABLES) -> DataFrame:
+    """City-level rows of the headline variables, ordered by variable, city and date."""
+    return (
+        gold.filter((F.col("district") == "") & F.col("variable").isin(*variables))
+        .select("city", "variable", "date", "value", "unit", "source")
+        .orderBy("variable", "city", "date")
+    )
+
+
+def annual_series(gold: DataFrame) -> DataFrame:
+    """City x year series: mean of the year's values, except accidents which are summed."""
+    rows = gold.filter(F.col("district") == "")
+    g = rows.groupBy("variable", "city", F.year("date").alias("year")).agg(
+        F.avg("value").alias("mean"), F.sum("value").alias("total"), F.count("*").alias("points")
+    )
+    value = F.when(F.col("variable") == "traffic_accidents", F.col("total")).otherwise(F.round("mean", 3))
+    return g.select("variable", "city", "year", value.alias("value"), "points")
+
+
+def quality_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicia.operators.semantic import semantic_observations
+
+    return quality_distribution(semantic_observations(spark, data_dir))
+
+
+city_series_query = _q(city_series)
+annual_series_query = _q(annual_series)

@@ -57,3 +57,58 @@ def filter_indicators_query(spark: SparkSession, data_dir: str) -> DataFrame:
         gold_union(spark, data_dir), cities=("madrid", "barcelona"), categories=("employment",),
         terms=("paro", "unemployed", "contracts"),
     )
+
+
+SERVING_DEFAULT_LIMIT, SERVING_MAX_LIMIT = 50, 500
+SERIES_LIMIT = 200
+
+
+def filter_observations(
+    serving: DataFrame,
+    cities: Sequence[str] = (),
+    variables: Sequence[str] = (),
+    sources: Sequence[str] = (),
+    terms: Sequence[str] = (),
+    limit: int = SERVING_DEFAULT_LIMIT,
+) -> DataFrame:
+    """The same filters on the serving view; a city matches as a substring of geo. Newest first, limited."""
+    cond = F.lit(True)
+    if cities:
+        any_city = F.lit(False)
+        for c in cities:
+            any_city = any_city | (F.instr(fold(F.col("geo")), c.lower()) > 0)
+        cond = cond & any_city
+    if variables:
+        cond = cond & _in_folded("variable", variables)
+    if sources:
+        cond = cond & _in_folded("source", sources)
+    if terms:
+        text = fold(F.concat_ws(" ", "source", "dataset", "variable", "metric", "geo", "notes"))
+        any_term = F.lit(False)
+        for t in terms:
+            any_term = any_term | (F.instr(text, t.lower()) > 0)
+        cond = cond & any_term
+    k = max(1, min(int(limit), SERVING_MAX_LIMIT))
+    return serving.filter(cond).orderBy(F.col("period").desc(), "source", "variable", "geo", F.col("value").desc()).limit(k)
+
+
+def fetch_series(serving: DataFrame, dataset: str, variable_text: str, limit: int = SERIES_LIMIT) -> DataFrame:
+    """Rows of one dataset whose accent-free variable contains the text, oldest first, limited."""
+    cond = (F.col("dataset") == dataset) & (F.instr(fold(F.col("variable")), fold(F.lit(variable_text))) > 0)
+    return serving.filter(cond).orderBy("period", "geo", "value").limit(limit)
+
+
+def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    from indicia.operators.semantic import semantic_observations, serving_indicators
+
+    return serving_indicators(semantic_observations(spark, data_dir))
+
+
+def filter_observations_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example request: income observations of Malaga mentioning 'renta'."""
+    return filter_observations(_serving(spark, data_dir), cities=("malaga",), terms=("renta",))
+
+
+def fetch_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Example request: the registered unemployment series of the employment dataset."""
+    return fetch_series(_serving(spark, data_dir), "employment", "paro")
