@@ -390,3 +390,27 @@ SELECT scope, source, lower(CASE WHEN strpos(regexp_extract(path, '([^/]*)$', 1)
        CAST(octet_length(content) AS BIGINT) AS bytes
 FROM landed_files
 """
+
+
+def silver_municipal_union(files: DataFrame) -> DataFrame:
+    """Every municipal CSV (newest landing of each path) as one sparse table: one row per distinct data line
+    of a file, its fields as a map from normalised header name to text, with city and dataset family.
+
+    Files of unrelated shapes share one schema through the map column, so hundreds of header layouts do
+    not widen the table; repeated lines of a file are kept once.
+    """
+    muni = files.filter(F.col("scope") == "municipal")
+    newest = muni.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+    chosen = muni.join(newest, ["path", "file_id"], "left_semi")
+    cells = read_csv_mixed(chosen)
+    records = cells.groupBy("file_id", "row_number").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("column", "value")))).alias("record")
+    )
+    records = records.withColumn("_key", F.to_json("record")).dropDuplicates(["file_id", "_key"]).drop("_key")
+    meta = chosen.select("file_id", "path", F.initcap("source").alias("city"))
+    family = classify_dataset_family(chosen).select("file_id", "family")
+    return records.join(meta, "file_id").join(family, "file_id").select("file_id", "path", "city", "family", "row_number", "record")
+
+
+def silver_municipal_union_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver_municipal_union(_files(spark, data_dir))
