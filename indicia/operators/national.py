@@ -108,12 +108,6 @@ CPI_GROUPS = (
     ("restaurantes_y_servicios_de_alojamiento", "cpi_hospitality"),
 )
 
-SILVER_NATIONAL_COLUMNS = (
-    "table_kind", "city", "date", "variable", "value", "source", "quality_score", "category", "unit",
-    "territorial_scope", "source_geography", "notes",
-)
-
-
 def _first_match(text: Column, specs) -> Column:
     """1-based index of the first spec whose fragment occurs in the text, or null.
 

@@ -30,12 +30,6 @@ EMPLOYMENT_FOLDERS = (
 
 EMPLOYMENT_VALUE_COLUMNS = ("total_paro_registrado", "total_contratos", "total_dtes_empleo")
 
-ACCIDENT_COLUMNS = (
-    "source_file", "line_no", "municipio", "num_expediente", "fecha", "hora", "nk_any", "mes_any", "dia_mes",
-    "nom_districte", "tipo_accidente", "descripcio_tipus_accident", "lesividad", "tipo_persona", "edad", "sexo",
-    "extracted_at",
-)
-
 UNCLASSIFIED_SEVERITY = "Sin clasificar"
 
 

@@ -19,13 +19,6 @@ from indicia.operators.gold import gold_union
 from indicia.operators.silver import silver_accidents
 from indicia.sources.tables import read_table
 
-# Headline variables of the city series panel.
-CITY_SERIES_VARIABLES = (
-    "unemployed_registered", "contracts_registered", "job_seekers", "income", "income_median",
-    "income_per_household", "income_per_person", "gini_inequality", "inequality_p80p20", "traffic_accidents",
-)
-
-
 def dashboard_payload(gold: DataFrame, accidents_silver: DataFrame) -> DataFrame:
     g = gold.checkpoint(eager=True)
     datasets = {
@@ -37,12 +30,10 @@ def dashboard_payload(gold: DataFrame, accidents_silver: DataFrame) -> DataFrame
         "year_histogram": dashboard.year_histogram(g),
         "city_coverage": dashboard.city_coverage(g),
         "indicator_directory": dashboard.indicator_directory(g),
-        "city_series": g.filter(F.col("district") == "").filter(F.col("variable").isin(*CITY_SERIES_VARIABLES))
-        .select("city", "variable", "date", "value"),
+        "city_series": dashboard.city_series(g),
         "monthly_accidents": mobility.monthly_accidents(accidents_silver),
         "unemployment_ranking": analytics.latest_unemployment_ranking(g),
-        "annual_series": g.filter(F.col("district") == "").groupBy("variable", "city", F.year("date").alias("year"))
-        .agg(F.round(F.avg("value"), 3).alias("value")),
+        "annual_series": dashboard.annual_series(g),
     }
     parts = [
         df.agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias("rows_json"), F.count("*").alias("rows"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -44,14 +42,3 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), *parts])
-
-
-def local_path(path: str) -> str:
-    """File-system path of a 'file:' URI (for the local file source in tests)."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)

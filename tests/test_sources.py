@@ -16,7 +16,9 @@ def _decode(b: bytes) -> str:
 
 
 def _dialect(lines):
-    has = lambda s: s is not None and any(d in s for d in ";,|\t")
+    def has(s):
+        return s is not None and any(d in s for d in ";,|\t")
+
     h = 1 if len(lines) > 1 and not has(lines[0]) and has(lines[1]) else 0
     header = lines[h] if lines else ""
     counts = [header.count(d) for d in landed.DELIMITERS]
