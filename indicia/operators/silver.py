@@ -85,7 +85,10 @@ def employment_load_report(raw: DataFrame, cities: Cities = TARGET_CITIES) -> Da
 
 
 def accident_columns(rows: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
-    """Row-by-row harmonisation of accident rows (both layouts); no deduplication."""
+    """Row-by-row harmonisation of accident rows (both layouts); no deduplication.
+
+    Used by the accident stream, whose rows cannot be joined to lookups derived from the same stream.
+    """
     district = F.trim(F.col("nom_districte"))
     return rows.select(
         "source_file",
@@ -99,9 +102,47 @@ def accident_columns(rows: DataFrame, cities: Cities = TARGET_CITIES) -> DataFra
     )
 
 
+def accident_lookups(raw: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
+    """Raw accident rows with city, municipality code and date looked up from their distinct texts.
+
+    The parses depend only on the municipality text and on the date texts, a
+    vocabulary far smaller than the rows. Each distinct text is parsed once
+    and joined back on null-safe equality; AQE broadcasts these small lookup
+    tables once their real size is known, and otherwise falls back to a
+    sort-merge join whose skewed keys it splits.
+    """
+    muni = raw.select("municipio").distinct().select(
+        F.col("municipio").alias("_m"),
+        city_from_municipio("municipio", cities).alias("city"),
+        municipality_code("municipio").alias("municipality_code"),
+    )
+    day_first = raw.select("fecha").distinct().select(F.col("fecha").alias("_f"), day_first_date("fecha").alias("_date_a"))
+    ymd = raw.select("nk_any", "mes_any", "dia_mes").distinct().select(
+        F.col("nk_any").alias("_y"), F.col("mes_any").alias("_mo"), F.col("dia_mes").alias("_d"),
+        ymd_date(F.col("nk_any"), F.col("mes_any"), F.col("dia_mes")).alias("_date_b"),
+    )
+    j = (
+        raw.join(muni, raw["municipio"].eqNullSafe(muni["_m"]), "left")
+        .join(day_first, raw["fecha"].eqNullSafe(day_first["_f"]), "left")
+        .join(ymd, raw["nk_any"].eqNullSafe(ymd["_y"]) & raw["mes_any"].eqNullSafe(ymd["_mo"]) & raw["dia_mes"].eqNullSafe(ymd["_d"]), "left")
+    )
+    return j.select(*[raw[c] for c in raw.columns], "city", "municipality_code", F.coalesce("_date_a", "_date_b").alias("date"))
+
+
 def silver_accidents(raw: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
     """One row per distinct raw accident row, with city, district, date, severity and type."""
-    return accident_columns(raw.distinct(), cities)
+    d = accident_lookups(raw, cities).distinct()
+    district = F.trim(F.col("nom_districte"))
+    return d.select(
+        "source_file",
+        "line_no",
+        "city",
+        "municipality_code",
+        F.when(district != "", district).otherwise(F.lit("")).alias("district"),
+        "date",
+        F.coalesce(F.trim("lesividad"), F.lit(UNCLASSIFIED_SEVERITY)).alias("severity"),
+        F.coalesce(F.trim("tipo_accidente"), F.trim("descripcio_tipus_accident")).alias("accident_type"),
+    )
 
 
 def accident_load_report(silver: DataFrame) -> DataFrame:
