@@ -414,3 +414,20 @@ def silver_municipal_union(files: DataFrame) -> DataFrame:
 
 def silver_municipal_union_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_municipal_union(_files(spark, data_dir))
+
+
+FLATTEN_SERIES_JSON_SQL = """
+WITH j AS (
+  SELECT file_id,
+         CASE WHEN json_valid(decode(content)) THEN
+           json_transform(decode(content), '{"data":[{"COD":"VARCHAR","Nombre":"VARCHAR","Data":[{"Fecha":"VARCHAR","Valor":"DOUBLE"}]}]}')
+         END AS v
+  FROM landed_files WHERE lower(path) LIKE '%.json'),
+s AS (SELECT file_id, unnest(v.data) AS s FROM j WHERE v IS NOT NULL),
+p AS (SELECT file_id, s.COD AS series_code, s.Nombre AS series_name, unnest(s.Data) AS p FROM s)
+SELECT file_id, series_code, series_name,
+       CASE WHEN strpos(series_name, 'Total Nacional') > 0 THEN 'Total Nacional' ELSE 'España' END AS geo,
+       make_timestamp(TRY_CAST(trim(p.Fecha) AS BIGINT) * 1000) AS period,
+       p.Valor AS value
+FROM p
+"""
