@@ -431,3 +431,21 @@ SELECT file_id, series_code, series_name,
        p.Valor AS value
 FROM p
 """
+
+
+def _sql_records_path() -> str:
+    whens = " ".join(f"WHEN json_type(t, '$.{k}') = 'ARRAY' THEN '$.{k}'" for k in RECORD_KEYS)
+    return f"(CASE {whens} END)"
+
+
+PROFILE_JSON_SHAPES_SQL = f"""
+WITH j AS (SELECT file_id, decode(content) AS t FROM landed_files WHERE lower(path) LIKE '%.json'),
+p AS (SELECT file_id, t, trim(t) <> '' AND json_valid(t) AS parsed FROM j),
+r AS (SELECT file_id, t, parsed, CASE WHEN parsed THEN {_sql_records_path()} END AS rp FROM p)
+SELECT file_id, parsed,
+       CASE WHEN parsed THEN CAST(coalesce(json_array_length(t, rp), 0) AS BIGINT) END AS records,
+       CASE WHEN parsed THEN CAST(coalesce(list_sum(list_transform(CAST(json_extract(t, rp) AS JSON[]),
+                                              lambda x: coalesce(json_array_length(x, '$.Data'), 0))), 0) AS BIGINT) END AS observations,
+       CASE WHEN parsed THEN coalesce(array_to_string(list_slice(list_sort(json_keys(t)), 1, 20), ','), '') END AS top_keys
+FROM r
+"""
