@@ -1,17 +1,22 @@
 """Versioned Parquet tables on any Hadoop-compatible file system.
 
-A table is a folder of numbered versions (``v00000001``, ...). A write goes
-to a new version folder; Spark's committer writes ``_SUCCESS`` only once every
-task has committed, and readers take the highest version holding it. A job
-that dies half-way therefore never changes what readers see, and a rerun
-simply writes the next version.
+A table is a folder of numbered versions, each written once into its own
+attempt folder (``v00000001_<attempt>``). Spark's committer writes
+``_SUCCESS`` only once every task has committed, and readers take the highest
+version holding it. A job that dies half-way therefore never changes what
+readers see, a rerun simply writes the next version, and no folder is ever
+overwritten or deleted.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v"
+_VERSION_DIR = re.compile(r"^v(\d{8})(?:_([0-9a-f]+))?$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -20,26 +25,36 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    fs, p = _fs(spark, path)
+    return fs.exists(p.suffix("/_SUCCESS"))
+
+
+def _committed_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """Version number -> path of its first committed attempt folder."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(VERSION_PREFIX) and name[1:].isdigit():
-            if fs.exists(st.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[1:]))
-    return sorted(out)
+        return {}
+    out: dict[int, str] = {}
+    for st in sorted(fs.listStatus(p), key=lambda x: x.getPath().getName()):
+        m = _VERSION_DIR.match(st.getPath().getName())
+        if st.isDirectory() and m and fs.exists(st.getPath().suffix("/_SUCCESS")):
+            out.setdefault(int(m.group(1)), st.getPath().toString())
+    return out
 
 
-def version_path(table_dir: str, n: int) -> str:
-    return f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{n:08d}"
+def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
+    return sorted(_committed_attempts(spark, table_dir))
+
+
+def version_path(spark: SparkSession, table_dir: str, n: int) -> str:
+    return _committed_attempts(spark, table_dir)[n]
 
 
 def current_path(spark: SparkSession, table_dir: str) -> str | None:
-    v = complete_versions(spark, table_dir)
-    return version_path(table_dir, v[-1]) if v else None
+    attempts = _committed_attempts(spark, table_dir)
+    return attempts[max(attempts)] if attempts else None
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
@@ -49,12 +64,19 @@ def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def write_version(spark: SparkSession, df: DataFrame, table_dir: str, partition_by: list[str] | None = None,
                   version: int | None = None) -> DataFrame:
-    """Write ``df`` as the next version (or the given one) and return it read back."""
+    """Write ``df`` as the next version (or the given one) and return it read back.
+
+    Each write goes to a new attempt folder and nothing is overwritten or
+    deleted. When the given version already has a committed attempt (a
+    replayed micro-batch), that attempt is returned unchanged.
+    """
+    attempts = _committed_attempts(spark, table_dir)
     if version is None:
-        v = complete_versions(spark, table_dir)
-        version = (v[-1] + 1) if v else 1
-    path = version_path(table_dir, version)
-    w = df.write.mode("overwrite")
+        version = (max(attempts) + 1) if attempts else 1
+    elif version in attempts:
+        return spark.read.parquet(attempts[version])
+    path = f"{table_dir.rstrip('/')}/{VERSION_PREFIX}{version:08d}_{uuid.uuid4().hex[:12]}"
+    w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -62,5 +84,5 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str, partition_
 
 
 def append_rows(spark: SparkSession, df: DataFrame, table_dir: str) -> None:
-    """Append rows to an audit table (each append is its own committed folder)."""
+    """Append rows to an audit table (each append adds its own files)."""
     df.write.mode("append").parquet(table_dir)

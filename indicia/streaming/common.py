@@ -3,8 +3,8 @@
 Streams write through ``foreachBatch``. Each micro-batch ``b`` writes its
 result as version ``b + 1`` of a versioned table, computed only from the
 versions written before it. If a run dies after writing but before the
-checkpoint commits, the replayed batch rewrites the same version with the same
-content, so a restart never double counts.
+checkpoint commits, the replayed batch finds version ``b + 1`` committed and
+keeps it, so a restart never double counts and nothing is rewritten.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | Non
 def version_before(spark: SparkSession, table_dir: str, batch_id: int) -> DataFrame | None:
     """The table as it stood before micro-batch ``batch_id`` wrote (latest version <= batch_id)."""
     done = [v for v in complete_versions(spark, table_dir) if v <= batch_id]
-    return spark.read.parquet(version_path(table_dir, done[-1])) if done else None
+    return spark.read.parquet(version_path(spark, table_dir, done[-1])) if done else None
 
 
 def upsert_version(spark: SparkSession, table_dir: str, batch_id: int, updates: DataFrame, keys: list[str]) -> None:
@@ -48,7 +48,7 @@ def upsert_version(spark: SparkSession, table_dir: str, batch_id: int, updates:
 
 def latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     v = complete_versions(spark, table_dir)
-    return spark.read.parquet(version_path(table_dir, v[-1])) if v else None
+    return spark.read.parquet(version_path(spark, table_dir, v[-1])) if v else None
 
 
 def run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:

@@ -3,9 +3,11 @@
 A landing is ingested unless an earlier ingested landing of the same path has
 identical content (same SHA-256). Each micro-batch keeps the first landing per
 (path, hash) inside the batch, drops keys already ingested by earlier batches,
-and writes its rows into its own batch folder of the raw table. A replayed
-batch overwrites only its own folder and reads only earlier folders, so stops
-and restarts give the same rows, none twice.
+and writes its rows into a new attempt folder under its own batch folder of
+the raw table. A replayed batch whose earlier attempt committed writes
+nothing; an attempt that never committed left only Spark's hidden temporary
+files. Batches read only earlier batch folders, so stops and restarts give
+the same rows, none twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -13,6 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import uuid
+
+from indicia.plans.tables import committed
 from indicia.streaming.common import run_dirs, table_stream
 
 BATCH_FOLDER = "batch"
@@ -31,6 +36,15 @@ def ingested_keys(spark: SparkSession, raw_dir: str, before_batch: int) -> DataF
     return raw.filter(F.col(BATCH_FOLDER) < before_batch).select("path", "sha256").distinct()
 
 
+def _batch_done(spark: SparkSession, raw_dir: str, batch_id: int) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(f"{raw_dir}/{BATCH_FOLDER}={batch_id}")
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False
+    return any(committed(spark, st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory())
+
+
 def start_file_ingest(spark: SparkSession, landings: DataFrame, raw_dir: str, checkpoint: str, available_now: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
         h = batch.select("*", F.sha2(F.col("content"), 256).alias("sha256"))
@@ -38,9 +52,11 @@ def start_file_ingest(spark: SparkSession, landings: DataFrame, raw_dir: str, ch
         first = h.groupBy("path", "sha256").agg(
             F.min_by(F.struct(*cols), F.struct("landed_at", "file_id")).alias("x")
         ).select("path", "sha256", "x.*")
+        if _batch_done(spark, raw_dir, batch_id):
+            return
         done = ingested_keys(spark, raw_dir, batch_id)
         new = first if done is None else first.join(done, ["path", "sha256"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{raw_dir}/{BATCH_FOLDER}={batch_id}")
+        new.write.mode("errorifexists").parquet(f"{raw_dir}/{BATCH_FOLDER}={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     w = landings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 minutes")

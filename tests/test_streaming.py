@@ -73,3 +73,19 @@ def test_file_ingest_restart(spark, sf001):
             seen.add(key)
             want.append((r.file_id, r.path))
     assert got == sorted(want)
+
+
+def test_replayed_batch_keeps_its_committed_version(spark):
+    from indicia.plans.tables import complete_versions
+    from indicia.streaming.common import upsert_version
+
+    table = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/counts"
+    first = spark.createDataFrame([("Madrid", "2024-01", 3)], "city string, period string, accidents long")
+    upsert_version(spark, table, 0, first, ["city", "period"])
+    # A replay of batch 0 with other rows must not change the committed version.
+    upsert_version(spark, table, 0, spark.createDataFrame([("Madrid", "2024-01", 99)], first.schema), ["city", "period"])
+    assert complete_versions(spark, table) == [1]
+    assert [tuple(r) for r in latest(spark, table).collect()] == [("Madrid", "2024-01", 3)]
+    second = spark.createDataFrame([("Madrid", "2024-01", 5), ("Bilbao", "2024-02", 1)], first.schema)
+    upsert_version(spark, table, 1, second, ["city", "period"])
+    assert sorted(tuple(r) for r in latest(spark, table).collect()) == [("Bilbao", "2024-02", 1), ("Madrid", "2024-01", 5)]
