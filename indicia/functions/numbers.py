@@ -12,7 +12,7 @@ Statistics and municipal files write numbers as ``1.234,56``, ``1,234.56``,
   before it and exactly 3 after it (``1.234`` is 1234, ``0.123`` is 123);
 * any other single dot is a decimal point.
 
-``legacy`` mode is the older parser of the first pipeline: only ``€``, ``%``
+``legacy`` mode is a stricter parser for older files: only ``€``, ``%``
 and spaces are stripped, a lone comma is decimal and a lone dot stays decimal;
 ``<5`` and multi-dot numbers are missing.
 """

@@ -1,4 +1,4 @@
-"""Jobs of the earlier, catalog-driven pipeline: spreadsheets, census editions, counters and catalogs.
+"""Jobs over staged catalog downloads: spreadsheets, census editions, counters and catalogs.
 
 Each function takes DataFrames shaped like the staged files and returns a
 DataFrame:
