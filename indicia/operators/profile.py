@@ -56,3 +56,28 @@ def column_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def column_profile_approx_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return column_profile(_tables(spark, data_dir), approx=True)
+
+
+# The same profile in DuckDB SQL over the four raw tables; DuckDB type names
+# are mapped to Spark's.
+_SPARK_TYPE_NAMES = "CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' " \
+    "WHEN 'DOUBLE' THEN 'double' WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' ELSE lower(t) END"
+
+
+def _sql_long_form(table: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, u.column_name, c.t, u.v "
+        f"FROM (SELECT * FROM (SELECT COLUMNS(*)::VARCHAR FROM {table}) UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))) u "
+        f"JOIN (SELECT column_name, data_type AS t FROM information_schema.columns WHERE table_name = '{table}') c "
+        f"ON c.column_name = u.column_name"
+    )
+
+
+COLUMN_PROFILE_SQL = f"""
+WITH cells AS ({' UNION ALL '.join(_sql_long_form(t) for t in PROFILED_TABLES)})
+SELECT table_name, column_name, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE trim(v) = '') AS blanks,
+       round(100.0 * (count(*) FILTER (WHERE v IS NULL) + count(*) FILTER (WHERE trim(v) = '')) / count(*), 2) AS missing_pct,
+       count(DISTINCT v) AS "distinct", {_SPARK_TYPE_NAMES} AS type
+FROM cells GROUP BY table_name, column_name, t
+"""
