@@ -32,3 +32,19 @@ def test_odd_rows_keep_working(spark, data_root):
     assert df.filter("value IS NULL OR city IS NULL OR date IS NULL").count() == 0
     acc = silver.silver_accidents(spark.read.parquet(f"{odd}/accident_records.parquet"))
     assert acc.count() == spark.read.parquet(f"{odd}/accident_records.parquet").distinct().count()
+
+
+def test_one_pass_municipal_gold_equals_the_three_jobs(spark, sf001, data_root):
+    from indicia.operators.gold import gold_income_city, gold_income_district, gold_inequality, gold_municipal
+
+    for d in (sf001, f"{data_root}/odd"):
+        raw = spark.read.parquet(f"{d}/income_rows.parquet")
+        separate = gold_income_city(raw).unionByName(gold_income_district(raw)).unionByName(gold_inequality(raw))
+        assert spark_rows(gold_municipal(raw))[1] == spark_rows(separate)[1]
+
+
+def test_accident_lookups_equal_row_by_row_parsing(spark, data_root):
+    from indicia.operators.silver import accident_columns, silver_accidents
+
+    raw = spark.read.parquet(f"{data_root}/odd/accident_records.parquet")
+    assert spark_rows(silver_accidents(raw))[1] == spark_rows(accident_columns(raw.distinct()))[1]
