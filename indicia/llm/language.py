@@ -210,6 +210,19 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text has letters and one language with ``least_score`` of them."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordScores(shared.value)
+        for batch in batches:
+            found = (label_text(t, words) for t in texts_of(batch, text_col))
+            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score, _ in found], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_col: str = "doc_id"):
     """A fixed quarter of the ids, kept from learning so that accuracy can be measured on it."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))

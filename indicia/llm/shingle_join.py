@@ -192,6 +192,13 @@ def group_documents(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
         F.col("id").alias(id_col), "row_key", "n_shingles", "component_id", (F.col("row_key") == F.col("first.row_key")).alias("kept"))
 
 
+def drop_near_copies(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, but one text only of each component; of repeated rows one stays."""
+    kept = group_documents(docs, words, percent, id_col, text_col).where("kept").select("row_key")
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(id_col, text_col).alias("row_key"))
+    return rows.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
+
+
 def shingle_join_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents of which at least nine tenths of the three-word shingles agree."""
     return group_documents(read_table(spark, data_dir, "documents"), 3, 90).select("doc_id", "n_shingles", "component_id", "kept")

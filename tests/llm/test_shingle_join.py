@@ -8,7 +8,7 @@ from pyspark.sql import Row
 
 from indicia.llm import shingle_join
 from indicia.llm.components import connected_components
-from indicia.llm.shingle_join import group_documents, shingle_set, spanning_links
+from indicia.llm.shingle_join import drop_near_copies, group_documents, shingle_set, spanning_links
 
 
 def smallest(n, pairs):
@@ -70,6 +70,12 @@ def test_repeated_rows_ids_and_empty_tables(spark):
     assert group_documents(docs.limit(0)).count() == 0
 
 
+def test_one_text_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    docs = spark.createDataFrame([(3, text, 1), (1, text + " more", 2), (1, text + " more", 2), (2, "other", 3), (4, None, 4)], "doc_id long, text string, row_key int")
+    assert sorted(map(tuple, drop_near_copies(docs).collect())) == [(1, text + " more", 2), (2, "other", 3), (4, None, 4)]
+
+
 def test_tree_links_connect_what_all_pairs_connect():
     rng = random.Random(4)
     texts = [t for t in near_copies(5, 300) if t]
