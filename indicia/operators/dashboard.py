@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from indicia.functions.labels import format_compact, format_display, quality_label, sql_format_compact, sql_format_display
 from indicia.operators.gold import GOLD_EMPLOYMENT_SQL, GOLD_UNION_SQL, gold_employment, gold_union
+from indicia.operators.national import gold_with_national
 from indicia.operators.silver import silver_employment
 from indicia.sources.tables import read_table
 
@@ -196,6 +197,7 @@ FROM ({GOLD_EMPLOYMENT_SQL}) g
 CITY_SERIES_VARIABLES = (
     "unemployed_registered", "contracts_registered", "job_seekers", "income", "income_median",
     "income_per_household", "income_per_person", "gini_inequality", "inequality_p80p20", "traffic_accidents",
+    "net_income_household", "net_income_per_capita", "net_income_consumption_unit",
 )
 BLANK_QUALITY = "Baja"
 
@@ -232,5 +234,9 @@ def quality_distribution_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_distribution(semantic_observations(spark, data_dir))
 
 
-city_series_query = _q(city_series)
-annual_series_query = _q(annual_series)
+def city_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return city_series(gold_with_national(spark, data_dir))
+
+
+def annual_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return annual_series(gold_with_national(spark, data_dir))

@@ -19,7 +19,7 @@ DEFAULT_LIMIT, MAX_LIMIT = 18, 200
 
 
 def _in_folded(col: str, values: Sequence[str]) -> F.Column:
-    return fold(F.col(col)).isin(*[v.lower() for v in values])
+    return fold(F.col(col)).isin(*[fold(F.lit(v)) for v in values])
 
 
 def filter_indicators(
@@ -39,7 +39,7 @@ def filter_indicators(
         text = fold(F.concat_ws(" ", "city", "district", "variable", "source", "category", "unit"))
         any_term = F.lit(False)
         for t in terms:
-            any_term = any_term | (F.instr(text, t.lower()) > 0)
+            any_term = any_term | F.contains(text, fold(F.lit(t)))
         cond = cond & any_term
     geo = F.when(F.trim("district") != "", F.concat_ws(" - ", "city", "district")).otherwise(F.col("city"))
     k = max(1, min(int(limit), MAX_LIMIT))
@@ -76,7 +76,7 @@ def filter_observations(
     if cities:
         any_city = F.lit(False)
         for c in cities:
-            any_city = any_city | (F.instr(fold(F.col("geo")), c.lower()) > 0)
+            any_city = any_city | F.contains(fold(F.col("geo")), fold(F.lit(c)))
         cond = cond & any_city
     if variables:
         cond = cond & _in_folded("variable", variables)
@@ -86,7 +86,7 @@ def filter_observations(
         text = fold(F.concat_ws(" ", "source", "dataset", "variable", "metric", "geo", "notes"))
         any_term = F.lit(False)
         for t in terms:
-            any_term = any_term | (F.instr(text, t.lower()) > 0)
+            any_term = any_term | F.contains(text, fold(F.lit(t)))
         cond = cond & any_term
     k = max(1, min(int(limit), SERVING_MAX_LIMIT))
     return serving.filter(cond).orderBy(F.col("period").desc(), "source", "variable", "geo", F.col("value").desc()).limit(k)

@@ -134,14 +134,16 @@ def _serving(df: DataFrame, **const) -> DataFrame:
 
 def derive_legacy_indicators(housing: DataFrame, premises: DataFrame, counters: DataFrame, extracted_at: str) -> DataFrame:
     """Serving rows derived from the staging tables: housing prices and appraisals per municipality and quarter
-    (deduplicated on value), premises per district and per district and sector, counters per district."""
-    h = housing.groupBy("province", "municipality", "period").agg(F.max("price_m2_eur").alias("price"), F.max("appraisals").alias("appraisals"))
+    (every distinct value), premises per district and per district and sector, counters per district."""
+    place = ["province", "municipality", "period"]
+    prices = housing.select(*place, F.col("price_m2_eur").alias("value")).where("value IS NOT NULL").distinct()
+    appraisals = housing.select(*place, F.col("appraisals").alias("value")).where("value IS NOT NULL").distinct()
     geo = F.concat_ws(", ", "municipality", "province")
-    price = _serving(h.filter(F.col("price").isNotNull()).withColumn("value", F.col("price")),
+    price = _serving(prices,
                      source="MITMA/MIVAU", dataset="precio_m2_vivienda", variable="Precio vivienda m2",
                      metric="Valor tasado de vivienda total", geo=geo, period=F.col("period"), unit="EUR/m2", quality="alta",
                      notes="Precio tasado de vivienda; serie trimestral municipal.", raw_file="housing_sheets", extracted_at=extracted_at)
-    appr = _serving(h.filter(F.col("appraisals").isNotNull()).withColumn("value", F.col("appraisals")),
+    appr = _serving(appraisals,
                     source="MITMA/MIVAU", dataset="tasaciones_vivienda", variable="Tasaciones vivienda",
                     metric="Numero de tasaciones de vivienda", geo=geo, period=F.col("period"), unit="tasaciones", quality="alta",
                     notes="Numero de tasaciones de vivienda.", raw_file="housing_sheets", extracted_at=extracted_at)

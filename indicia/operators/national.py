@@ -26,7 +26,7 @@ from indicia.functions.cities import TARGET_CITIES, Cities, city_by_code, city_b
 from indicia.functions.codes import municipality_code
 from indicia.functions.numbers import parse_locale_number
 from indicia.functions.periods import first_year, year_start
-from indicia.operators.gold import conform_gold
+from indicia.operators.gold import conform_gold, gold_union
 from indicia.sources.landed import normalize_name
 from indicia.sources.tables import read_table
 
@@ -123,15 +123,13 @@ def _pick(specs, index: Column, field: int) -> Column:
     return F.try_element_at(F.array(*[F.lit(s[field]) for s in specs]), index)
 
 
-# Per table kind: source, quality score, territorial scope and note.
+# Per table kind: source, quality score and territorial scope.
 KIND_CONSTANTS = (
-    ("population", "INE", 9, "city", "Poblacion total por pais de nacimiento."),
-    ("urban_indicators", "INE Indicadores Urbanos", 9, "city", "Serie anual comparable de Indicadores Urbanos del INE."),
-    ("consumer_prices", "INE IPC provincial (proxy urbano)", 7, "province_proxy",
-     "El IPC no se publica a escala municipal; se asigna a la ciudad el dato de su provincia."),
-    ("business_units", "INE DIRCE provincial (proxy urbano)", 7, "province_proxy",
-     "DIRCE se publica a escala provincial; no representa exclusivamente la ciudad."),
-    ("rent_index", "INE IPVA", 9, "city", "IPVA municipal."),
+    ("population", "INE", 9, "city"),
+    ("urban_indicators", "INE Indicadores Urbanos", 9, "city"),
+    ("consumer_prices", "INE IPC provincial (proxy urbano)", 7, "province_proxy"),
+    ("business_units", "INE DIRCE provincial (proxy urbano)", 7, "province_proxy"),
+    ("rent_index", "INE IPVA", 9, "city"),
 )
 
 
@@ -197,13 +195,14 @@ def silver_national_tables(rows: DataFrame, cities: Cities = TARGET_CITIES) -> D
     city = F.when(
         provincial, city_by_province(F.regexp_extract(F.col("provincias"), r"([0-9]{2})", 1), cities)
     ).otherwise(city_by_code(municipality_code("municipios"), cities))
+    place = F.when(provincial, F.col("provincias")).otherwise(F.col("municipios"))
     out = staged.filter(keep).select(
         kind.alias("table_kind"), city.alias("city"), year_start(first_year("periodo")).alias("date"),
         variable.alias("variable"), parse_locale_number("total").alias("value"),
         _by_kind(kind, 1).alias("source"), _by_kind(kind, 2).cast("int").alias("quality_score"),
         category.alias("category"), unit.alias("unit"), _by_kind(kind, 3).alias("territorial_scope"),
-        F.when(provincial, F.col("provincias")).otherwise(F.col("municipios")).alias("source_geography"),
-        _by_kind(kind, 4).alias("notes"),
+        place.alias("source_geography"),
+        F.format_string("%s, dato publicado para %s.", _by_kind(kind, 1), place).alias("notes"),
     )
     return out.filter(
         F.col("city").isNotNull() & F.col("variable").isNotNull() & F.col("value").isNotNull() & F.col("date").isNotNull()
@@ -217,5 +216,11 @@ def gold_national(silver: DataFrame) -> DataFrame:
     ))
 
 
+def gold_with_national(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold rows of the municipal sources and of the national tables."""
+    national = gold_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")))
+    return gold_union(spark, data_dir).unionByName(national)
+
+
 def silver_national_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_national_tables(read_table(spark, data_dir, "indicator_table_rows"))

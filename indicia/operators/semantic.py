@@ -22,9 +22,8 @@ from indicia.functions.labels import geo_text, metric_label, quality_label, vari
 from indicia.functions.numbers import parse_locale_number
 from indicia.functions.periods import first_year
 from indicia.functions.text import capitalize, path_segment
-from indicia.operators.gold import gold_union
 from indicia.operators.mobility import observations_accidents
-from indicia.operators.national import silver_national_tables
+from indicia.operators.national import gold_with_national, silver_national_tables
 from indicia.operators.silver import silver_accidents, silver_employment
 from indicia.sources.tables import read_table
 
@@ -66,9 +65,6 @@ MUNICIPAL_INCOME_MEASURES = (
     ("renda_neta_mitja_per_persona", "Renta neta media por persona", "Renda neta mitja per persona", "EUR"),
 )
 
-GOLD_NOTE = "Indicador Gold con cobertura municipal o urbana comparable."
-PROXY_NOTE = "Proxy provincial asociado a la ciudad; no debe interpretarse como medicion municipal."
-
 
 def conform_observations(df: DataFrame) -> DataFrame:
     """The 19 observation columns: text never null, value a non-null double."""
@@ -95,7 +91,7 @@ def observations_from_gold(gold: DataFrame, extracted_at: Column) -> DataFrame:
         F.when(proxy, F.lit("province_proxy")).when(F.trim(district) != "", F.lit("district")).otherwise(F.lit("city")).alias("granularity"),
         quality_label(F.col("quality_score")).alias("quality"),
         F.lit("gold/indicators").alias("source_file"),
-        F.when(proxy, F.lit(PROXY_NOTE)).otherwise(F.lit(GOLD_NOTE)).alias("notes"),
+        F.format_string("%s de %s, %s.", "source", "city", F.when(proxy, F.lit("dato provincial")).otherwise(F.lit("dato municipal"))).alias("notes"),
         extracted_at.alias("extracted_at"),
     ))
 
@@ -115,7 +111,7 @@ def observations_from_employment(silver_emp: DataFrame, extracted_at: Column) ->
         pick(2).alias("variable"), pick(3).alias("metric"), "value", pick(4).alias("unit"),
         F.lit("employment").alias("category"), F.lit("city").alias("granularity"), F.lit("alta").alias("quality"),
         F.lit("silver/employment").alias("source_file"),
-        F.lit("Registro Silver municipal filtrado a ciudades objetivo.").alias("notes"), extracted_at.alias("extracted_at"),
+        F.format_string("SEPE, municipio de %s.", "city").alias("notes"), extracted_at.alias("extracted_at"),
     ))
 
 
@@ -137,7 +133,7 @@ def observations_from_income(raw_income: DataFrame, extracted_at: Column) -> Dat
     )
     items = F.array(*[
         F.struct(F.lit(label).alias("variable"), F.lit(metric).alias("metric"), F.lit(unit).alias("unit"),
-                 F.lit(f"Observacion economica municipal desde columna Silver `{c}`.").alias("notes"), F.col(f"_v{i}").alias("value"))
+                 F.lit(f"Columna {c}.").alias("notes"), F.col(f"_v{i}").alias("value"))
         for i, (c, label, metric, unit) in enumerate(measures)
     ])
     long = base.select("city", "district", "neighborhood", "period", "granularity", "source_file", F.inline(items))
@@ -168,15 +164,19 @@ def observations_from_accidents(counts: DataFrame, extracted_at: Column) -> Data
         F.lit("").alias("district"), F.lit("").alias("neighborhood"), F.col("city").alias("geo"), "period",
         variable_label(F.col("variable")).alias("variable"), "metric", "value", "unit", F.lit("mobility").alias("category"),
         "granularity", F.lit("media").alias("quality"), F.lit("silver/accidents").alias("source_file"),
-        F.lit("Conteo diario de filas de accidentes con fecha valida.").alias("notes"), extracted_at.alias("extracted_at"),
+        F.format_string("Accidentes por dia en %s.", "city").alias("notes"), extracted_at.alias("extracted_at"),
     ))
 
 
 def semantic_observations(spark: SparkSession, data_dir: str, extracted_at: Column | None = None) -> DataFrame:
-    """All observations (duplicates kept): Gold relabelled plus Silver employment, income, national and accident rows."""
-    at = extracted_at if extracted_at is not None else F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss")
+    """All observations (duplicates kept): Gold relabelled plus Silver employment, income, national and accident rows.
+
+    ``extracted_at`` defaults to the newest extraction in the data, so that building again gives the same rows.
+    """
+    newest = read_table(spark, data_dir, "accident_records").agg(F.date_format(F.max("extracted_at"), "yyyy-MM-dd'T'HH:mm:ss"))
+    at = extracted_at if extracted_at is not None else newest.scalar()
     parts = [
-        observations_from_gold(gold_union(spark, data_dir), at),
+        observations_from_gold(gold_with_national(spark, data_dir), at),
         observations_from_employment(silver_employment(read_table(spark, data_dir, "employment_rows")), at),
         observations_from_income(read_table(spark, data_dir, "income_rows"), at),
         observations_from_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")), at),

@@ -9,8 +9,8 @@ recent years reads only those folders.
 
 from __future__ import annotations
 
+import hashlib
 import re
-import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -27,7 +27,7 @@ from indicia.operators.gold import (
     gold_union,
 )
 from indicia.operators.mobility import observations_accidents
-from indicia.operators.national import gold_national, silver_national_tables
+from indicia.operators.national import gold_with_national, silver_national_tables
 from indicia.operators.semantic import semantic_observations, serving_indicators
 from indicia.operators.silver import silver_accidents, silver_employment
 from indicia.plans.tables import append_rows, complete_versions, current_path, write_version
@@ -99,8 +99,13 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     return report
 
 
+def _folder_of(data_dir: str) -> str:
+    """One folder for each data folder: publishing again replaces what readers see, an unfinished refresh goes on."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def publish_serving_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = work_path(spark, "published", uuid.uuid4().hex)
+    out_dir = work_path(spark, "published", _folder_of(data_dir))
     return publish_tables(spark, published_tables(spark, data_dir), out_dir)
 
 
@@ -111,8 +116,7 @@ def table_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold indicators table: national, employment, income, inequality and accident rows,
     conformed, deduplicated and sorted by city, variable, date and district."""
-    national = gold_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")))
-    g = gold_union(spark, data_dir).unionByName(national)
+    g = gold_with_national(spark, data_dir)
     g = g.filter(F.col("value").isNotNull() & (F.col("city") != "") & F.col("variable").isNotNull() & F.col("date").isNotNull())
     return g.distinct().orderBy("city", "variable", "date", "district")
 
@@ -160,4 +164,4 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_dir: str, steps: lis
 
 
 def monthly_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_refresh(spark, data_dir, work_path(spark, "refresh", uuid.uuid4().hex))
+    return monthly_refresh(spark, data_dir, work_path(spark, "refresh", _folder_of(data_dir)))

@@ -94,18 +94,13 @@ def normalize_name(name: Column) -> Column:
 
 
 def number_repeats(names: Column) -> Column:
-    """Repeated names within one header get '_1', '_2', ... in header order."""
-    return F.transform(
-        names,
-        lambda x, i: F.when(
-            i == 0, x
-        ).otherwise(
-            F.when(
-                F.size(F.filter(F.slice(names, 1, i), lambda y: y == x)) > 0,
-                F.concat(x, F.lit("_"), F.size(F.filter(F.slice(names, 1, i), lambda y: y == x)).cast("string")),
-            ).otherwise(x)
-        ),
-    )
+    """Names made different in header order: one that is taken gets the first free of '_1', '_2', ..."""
+
+    def free(taken: Column, name: Column) -> Column:
+        numbered = F.transform(F.sequence(F.lit(1), F.size(taken)), lambda k: F.concat(name, F.lit("_"), k.cast("string")))
+        return F.when(F.array_contains(taken, name), F.get(F.array_except(numbered, taken), F.lit(0))).otherwise(name)
+
+    return F.aggregate(names, F.array().cast("array<string>"), lambda taken, name: F.concat(taken, F.array(free(taken, name))))
 
 
 def is_csv(path: Column) -> Column:
@@ -402,11 +397,10 @@ def silver_municipal_union(files: DataFrame) -> DataFrame:
     muni = files.filter(F.col("scope") == "municipal")
     newest = muni.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
     chosen = muni.join(newest, ["path", "file_id"], "left_semi")
-    cells = read_csv_mixed(chosen)
-    records = cells.groupBy("file_id", "row_number").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(F.struct("column", "value")))).alias("record")
-    )
-    records = records.withColumn("_key", F.to_json("record")).dropDuplicates(["file_id", "_key"]).drop("_key")
+    lines = _data_lines(csv_files(chosen)).withColumn("vals", split_fields(F.col("line"), F.col("delimiter")))
+    vals = F.transform(F.sequence(F.lit(1), F.size("names")), lambda k: F.coalesce(F.get(F.col("vals"), k - 1), F.lit("")))
+    first = lines.select("file_id", "row_number", "names", vals.alias("vals")).groupBy("file_id", "names", "vals").agg(F.min("row_number").alias("row_number"))
+    records = first.select("file_id", "row_number", F.map_from_arrays("names", "vals").alias("record"))
     meta = chosen.select("file_id", "path", F.initcap("source").alias("city"))
     family = classify_dataset_family(chosen).select("file_id", "family")
     return records.join(meta, "file_id").join(family, "file_id").select("file_id", "path", "city", "family", "row_number", "record")

@@ -1,11 +1,9 @@
 """Monthly accident counts per city kept current as accident rows stream in.
 
-Rows arrive in extraction order; an accident extracted months after it
-happened still lands in its own month. Exact repeated rows are dropped with a
-watermark on the extraction time (repeats share it, so they meet inside the
-watermark and the dedupe state stays bounded). The counts are a streaming
-aggregation in update mode whose changed rows are merged into a versioned
-table per micro-batch.
+Files may land in any order. A row counts once, in the month of its accident,
+however late or often it arrives: each micro-batch keeps the rows that no
+earlier one held, counts them per city and month and adds the counts to a
+versioned table.
 """
 
 from __future__ import annotations
@@ -15,38 +13,32 @@ from pyspark.sql import functions as F
 
 from indicia.operators.mobility import MONTHLY_ACCIDENTS_SQL
 from indicia.operators.silver import accident_columns
-from indicia.streaming.common import latest, run_dirs, table_stream, upsert_version
+from indicia.plans.tables import write_version
+from indicia.streaming.common import first_seen, latest, run_dirs, table_stream, version_before
 
 KEYS = ["city", "period"]
-DEDUPE_WATERMARK = "2 days"
-
-
-def monthly_counts_stream(rows: DataFrame, watermark: str = DEDUPE_WATERMARK) -> DataFrame:
-    # Watermarks need a zoned timestamp; the extraction time is UTC wall time.
-    timed = rows.withColumn("_event_at", F.col("extracted_at").cast("timestamp"))
-    deduped = (
-        timed.withWatermark("_event_at", watermark)
-        .dropDuplicates([*rows.columns, "_event_at"])
-        .drop("_event_at")
-    )
-    dated = accident_columns(deduped).filter(F.col("date").isNotNull() & (F.col("city") != ""))
+
+
+def monthly_counts(rows: DataFrame) -> DataFrame:
+    dated = accident_columns(rows).filter(F.col("date").isNotNull() & (F.col("city") != ""))
     return dated.groupBy("city", F.date_format("date", "yyyy-MM").alias("period")).agg(F.count("*").alias("accidents"))
 
 
 def start_accident_counts(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
-    counts = monthly_counts_stream(rows)
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        upsert_version(spark, table_dir, batch_id, batch, KEYS)
+        new = monthly_counts(first_seen(spark, batch, f"{table_dir}_seen", batch_id, "extracted_at"))
+        old = version_before(spark, table_dir, batch_id)
+        both = new if old is None else old.unionByName(new)
+        write_version(spark, both.groupBy(*KEYS).agg(F.sum("accidents").alias("accidents")), table_dir, version=batch_id + 1)
 
-    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def accident_counts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream over everything available in the accident table and return the counts table."""
-    table_dir, checkpoint = run_dirs(spark, "accident_counts")
+    table_dir, checkpoint = run_dirs(spark, "accident_counts", data_dir)
     start_accident_counts(spark, table_stream(spark, data_dir, "accident_records"), table_dir, checkpoint).awaitTermination()
     out = latest(spark, table_dir)
     return out.select("city", "period", F.col("accidents").cast("long")) if out is not None else spark.createDataFrame([], "city string, period string, accidents long")

@@ -5,8 +5,8 @@ Each micro-batch adds to two small state tables: partial sums of usage per
 numeric time values (count, count above 1e10, largest value at or below it,
 smallest above it) that decide exactly, like the batch job, whether a file
 writes epoch milliseconds. Both merge by addition or min/max, so readings that
-arrive weeks late simply add to their day. Repeated readings are dropped with a
-watermark on the extraction time.
+arrive weeks late simply add to their day. Of repeated readings
+the first to arrive counts.
 """
 
 from __future__ import annotations
@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 
 from indicia.operators.bikes import DAILY_BIKE_USAGE_SQL, EPOCH_MS_THRESHOLD, FEED_SEPARATOR, NUMERIC_PATTERN, TEXT_TIME_FORMAT
 from indicia.plans.tables import write_version
-from indicia.streaming.common import latest, run_dirs, table_stream, version_before
-
-DEDUPE_WATERMARK = "2 days"
+from indicia.streaming.common import first_seen, latest, run_dirs, table_stream, version_before
 
 
 def _partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,29 +68,21 @@ def daily_from_state(stats: DataFrame, sums: DataFrame) -> DataFrame:
 
 
 def start_bike_usage(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
-    # Watermarks need a zoned timestamp; the extraction time is UTC wall time.
-    timed = rows.withColumn("_event_at", F.col("extraido_en").cast("timestamp"))
-    deduped = (
-        timed.withWatermark("_event_at", DEDUPE_WATERMARK)
-        .dropDuplicates([*rows.columns, "_event_at"])
-        .drop("_event_at")
-    )
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        stats, sums = _partials(batch)
+        stats, sums = _partials(first_seen(spark, batch, f"{table_dir}/seen", batch_id, "extraido_en"))
         st = _merge_stats(version_before(spark, f"{table_dir}/stats", batch_id), stats)
         su = _merge_sums(version_before(spark, f"{table_dir}/sums", batch_id), sums)
         st = write_version(spark, st, f"{table_dir}/stats", version=batch_id + 1)
         su = write_version(spark, su, f"{table_dir}/sums", version=batch_id + 1)
         write_version(spark, daily_from_state(st, su), f"{table_dir}/daily", version=batch_id + 1)
 
-    w = deduped.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def bike_usage_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    table_dir, checkpoint = run_dirs(spark, "bike_usage")
+    table_dir, checkpoint = run_dirs(spark, "bike_usage", data_dir)
     start_bike_usage(spark, table_stream(spark, data_dir, "bike_readings"), table_dir, checkpoint).awaitTermination()
     out = latest(spark, f"{table_dir}/daily")
     return out if out is not None else spark.createDataFrame([], "feed string, day date, mean_usage double, readings long")

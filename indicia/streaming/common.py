@@ -9,9 +9,11 @@ keeps it, so a restart never double counts and nothing is rewritten.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from indicia.plans.tables import complete_versions, version_path, write_version
 from indicia.session import work_path
@@ -51,7 +53,23 @@ def latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(version_path(spark, table_dir, v[-1])) if v else None
 
 
-def run_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    """A fresh (table folder, checkpoint folder) pair below the shared checkpoint folder."""
-    base = work_path(spark, "streams", job, uuid.uuid4().hex)
+def first_seen(spark: SparkSession, batch: DataFrame, seen_dir: str, batch_id: int, time_col: str) -> DataFrame:
+    """The batch's distinct rows that no earlier micro-batch held, whatever order they arrive in.
+
+    Each micro-batch stores its new rows' hashes by day of ``time_col``, so a
+    row is looked up among the hashes of its own day only.
+    """
+    day = F.coalesce(F.to_date(time_col), F.lit("1970-01-01").cast("date"))
+    rows = batch.distinct().withColumn("_day", day).withColumn("_row", F.md5(F.to_json(F.struct(*batch.columns))))
+    earlier = [version_path(spark, seen_dir, v) for v in complete_versions(spark, seen_dir) if v <= batch_id]
+    if earlier:
+        known = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in earlier])
+        rows = rows.join(known, ["_day", "_row"], "left_anti")
+    write_version(spark, rows.select("_row", "_day"), seen_dir, partition_by=["_day"], version=batch_id + 1)
+    return rows.drop("_day", "_row")
+
+
+def run_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
+    """The (table folder, checkpoint folder) of a job over one data folder; a later run goes on where it stopped."""
+    base = work_path(spark, "streams", job, hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16])
     return f"{base}/table", f"{base}/checkpoint"

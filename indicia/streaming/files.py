@@ -12,50 +12,47 @@ the same rows, none twice, and nothing is overwritten.
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import uuid
-
 from indicia.plans.tables import committed
 from indicia.streaming.common import run_dirs, table_stream
 
 BATCH_FOLDER = "batch"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _attempts(spark: SparkSession, raw_dir: str) -> dict[int, str]:
+    """Micro-batch -> folder of its first committed attempt; what never committed is not read."""
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    top = jvm.org.apache.hadoop.fs.Path(raw_dir)
+    fs = top.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found: dict[int, str] = {}
+    for batch in fs.listStatus(top) if fs.exists(top) else ():
+        for attempt in sorted(a.getPath().toString() for a in fs.listStatus(batch.getPath())):
+            if committed(spark, attempt):
+                found.setdefault(int(batch.getPath().getName().partition("=")[2]), attempt)
+    return found
 
 
-def ingested_keys(spark: SparkSession, raw_dir: str, before_batch: int) -> DataFrame | None:
-    if not _exists(spark, raw_dir):
-        return None
-    raw = spark.read.parquet(raw_dir)
-    return raw.filter(F.col(BATCH_FOLDER) < before_batch).select("path", "sha256").distinct()
-
-
-def _batch_done(spark: SparkSession, raw_dir: str, batch_id: int) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{raw_dir}/{BATCH_FOLDER}={batch_id}")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return False
-    return any(committed(spark, st.getPath().toString()) for st in fs.listStatus(p) if st.isDirectory())
+def _read(spark: SparkSession, attempts: list[str]) -> DataFrame | None:
+    return reduce(DataFrame.unionByName, [spark.read.parquet(a) for a in attempts]) if attempts else None
 
 
 def start_file_ingest(spark: SparkSession, landings: DataFrame, raw_dir: str, checkpoint: str, available_now: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        h = batch.select("*", F.sha2(F.col("content"), 256).alias("sha256"))
-        cols = [c for c in h.columns if c not in ("path", "sha256")]
-        first = h.groupBy("path", "sha256").agg(
-            F.min_by(F.struct(*cols), F.struct("landed_at", "file_id")).alias("x")
-        ).select("path", "sha256", "x.*")
-        if _batch_done(spark, raw_dir, batch_id):
+        attempts = _attempts(spark, raw_dir)
+        if batch_id in attempts:
             return
-        done = ingested_keys(spark, raw_dir, batch_id)
-        new = first if done is None else first.join(done, ["path", "sha256"], "left_anti")
+        hashed = batch.select("*", F.sha2(F.col("content"), 256).alias("sha256"))
+        # Only ids travel through the choice; the contents are filtered where they lie.
+        first = hashed.groupBy("path", "sha256").agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
+        done = _read(spark, [path for b, path in attempts.items() if b < batch_id])
+        if done is not None:
+            first = first.join(done.select("path", "sha256").distinct(), ["path", "sha256"], "left_anti")
+        new = hashed.join(first.select("path", "sha256", "first.file_id"), ["path", "sha256", "file_id"], "left_semi")
         new.write.mode("errorifexists").parquet(f"{raw_dir}/{BATCH_FOLDER}={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     w = landings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -64,13 +61,14 @@ def start_file_ingest(spark: SparkSession, landings: DataFrame, raw_dir: str, ch
 
 
 def ingested_files(spark: SparkSession, raw_dir: str) -> DataFrame:
-    if not _exists(spark, raw_dir):
+    raw = _read(spark, list(_attempts(spark, raw_dir).values()))
+    if raw is None:
         return spark.createDataFrame([], "file_id long, path string, landed_at timestamp")
-    return spark.read.parquet(raw_dir).select("file_id", "path", "landed_at")
+    return raw.select("file_id", "path", "landed_at")
 
 
 def incremental_file_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw_dir, checkpoint = run_dirs(spark, "file_ingest")
+    raw_dir, checkpoint = run_dirs(spark, "file_ingest", data_dir)
     start_file_ingest(spark, table_stream(spark, data_dir, "landed_files"), raw_dir, checkpoint).awaitTermination()
     return ingested_files(spark, raw_dir)
 

@@ -39,7 +39,7 @@ def _run_twice(spark, start, rows_dir, schema, table_dir, checkpoint, first_part
 def test_accident_stream_restarts_without_double_counting(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/accident_records.parquet")
     parts = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _land_in_parts(raw, "extracted_at", parts, 4)
+    _land_in_parts(raw, F.desc("extracted_at"), parts, 4)  # newest first
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _run_twice(spark, acc_stream.start_accident_counts, parts, raw.schema, f"{out}/t", f"{out}/c", 2, 4)
     got = latest(spark, f"{out}/t").select("city", "period", "accidents")
@@ -49,7 +49,7 @@ def test_accident_stream_restarts_without_double_counting(spark, sf001):
 def test_bike_stream_matches_batch(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/bike_readings.parquet")
     parts = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    _land_in_parts(raw, "extraido_en", parts, 3)
+    _land_in_parts(raw, F.desc("extraido_en"), parts, 3)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _run_twice(spark, bike_stream.start_bike_usage, parts, raw.schema, f"{out}/t", f"{out}/c", 1, 3)
     got = latest(spark, f"{out}/t/daily")
