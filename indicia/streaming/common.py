@@ -56,17 +56,17 @@ def latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
 def first_seen(spark: SparkSession, batch: DataFrame, seen_dir: str, batch_id: int, time_col: str) -> DataFrame:
     """The batch's distinct rows that no earlier micro-batch held, whatever order they arrive in.
 
-    Each micro-batch stores its new rows' hashes by day of ``time_col``, so a
-    row is looked up among the hashes of its own day only.
+    Each micro-batch stores its new rows' hashes by month of ``time_col``, so a
+    row is looked up among the hashes of its own month only.
     """
-    day = F.coalesce(F.to_date(time_col), F.lit("1970-01-01").cast("date"))
-    rows = batch.distinct().withColumn("_day", day).withColumn("_row", F.md5(F.to_json(F.struct(*batch.columns))))
+    month = F.coalesce(F.date_format(time_col, "yyyy-MM"), F.lit("none"))
+    rows = batch.distinct().withColumn("_month", month).withColumn("_row", F.md5(F.to_json(F.struct(*batch.columns))))
     earlier = [version_path(spark, seen_dir, v) for v in complete_versions(spark, seen_dir) if v <= batch_id]
     if earlier:
         known = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in earlier])
-        rows = rows.join(known, ["_day", "_row"], "left_anti")
-    write_version(spark, rows.select("_row", "_day"), seen_dir, partition_by=["_day"], version=batch_id + 1)
-    return rows.drop("_day", "_row")
+        rows = rows.join(known, ["_month", "_row"], "left_anti")
+    write_version(spark, rows.select("_row", "_month").repartition("_month"), seen_dir, partition_by=["_month"], version=batch_id + 1)
+    return rows.drop("_month", "_row")
 
 
 def run_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
