@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import re
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,7 +25,7 @@ BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 #: What a word costs a language that does not use the word's script.
 FOREIGN_SCRIPT = 30.0
-#: Words whose scores a task remembers; it then starts afresh.
+#: Words whose scores a worker process remembers; it then starts afresh.
 REMEMBERED_WORDS = 400_000
 
 #: Letters and what else \\w holds but digits and underscores.
@@ -44,19 +43,24 @@ SCRIPTS = (
 )
 _STARTS = np.array([a for a, _ in SCRIPTS])
 _NAMES = sorted({name for _, name in SCRIPTS})
-_SCRIPT_OF_RANGE = [_NAMES.index(name) for _, name in SCRIPTS]
+_SCRIPT_OF_RANGE = np.array([_NAMES.index(name) for _, name in SCRIPTS])
 
 
-def script_of(word: str) -> int:
-    """The script of the word's first character, as a number."""
-    return _SCRIPT_OF_RANGE[int(np.searchsorted(_STARTS, ord(word[0]), "right")) - 1]
+def script_of(words: list[str]) -> np.ndarray:
+    """The script of each word's first character, as a number."""
+    return _SCRIPT_OF_RANGE[np.searchsorted(_STARTS, [ord(w[0]) for w in words], "right") - 1]
 
 
-def features(word: str) -> list[int]:
-    """Buckets of the lower-case word itself and of its three-letter windows, its ends marked."""
-    w = f"<{word.lower()}>"
-    grams = [w, *(w[i : i + 3] for i in range(len(w) - 2))]
-    return [zlib.crc32(g.encode(errors="replace")) % BUCKETS for g in grams]
+def grams_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the three-letter windows of all words in lower case, their ends marked, and where each word's begin."""
+    marked = [f"<{w.lower()}>" for w in words]
+    codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
+    ends = np.cumsum([len(w) for w in marked])
+    mixed = (codes[:-2] * np.uint64(0x9E3779B97F4A7C15) + codes[1:-1]) * np.uint64(0xC2B2AE3D27D4EB4F) + codes[2:]
+    buckets = ((mixed * np.uint64(0x165667B19E3779F9)) >> np.uint64(40)) % np.uint64(BUCKETS)
+    inside = np.ones(len(codes), bool)
+    inside[ends - 1] = inside[ends - 2] = False
+    return buckets[inside[:-2]].astype(np.int64), np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(words))
 
 
 @dataclass
@@ -67,11 +71,16 @@ class LanguageModel:
     weights: np.ndarray
     writes: np.ndarray
 
-    def score_word(self, word: str) -> np.ndarray:
-        """Log-probability of the word in each language; where some language uses its script, the others lose theirs."""
-        score = self.weights[features(word)].sum(0)
-        used = self.writes[script_of(word)]
-        return score if not used.any() else score - FOREIGN_SCRIPT * ~used
+    def score_words(self, words: list[str]) -> np.ndarray:
+        """Log-probability of each word in each language; where some language uses its script, the others lose theirs."""
+        buckets, begins = grams_of(words)
+        used = self.writes[script_of(words)]
+        return np.add.reduceat(self.weights[buckets], begins) - FOREIGN_SCRIPT * (~used & used.any(1, keepdims=True))
+
+    @cached_property
+    def known(self) -> WordScores:
+        """The words that this worker process has met; a broadcast model keeps them from task to task."""
+        return WordScores(self)
 
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
@@ -89,16 +98,16 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     drawn = F.pmod(F.xxhash64("id", F.lit("language sample")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[str, Counter] = {}
+        seen: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"], batch["text"]):
-                own = seen.setdefault(lang, Counter())
-                for word, n in Counter(WORD.findall(text)).items():
-                    for x in features(word):
-                        own[x] += n
-                    own[BUCKETS + script_of(word)] += n * len(word)
+                own = seen.setdefault(lang, np.zeros(BUCKETS + len(_NAMES), np.int64))
+                if words := WORD.findall(text):
+                    own[:BUCKETS] += np.bincount(grams_of(words)[0], minlength=BUCKETS)
+                    own[BUCKETS:] += np.bincount(script_of(words), [len(w) for w in words], len(_NAMES)).astype(np.int64)
         for lang, own in seen.items():
-            yield pd.DataFrame({"lang": lang, "feature": list(own), "n": list(own.values())})
+            used = np.flatnonzero(own)
+            yield pd.DataFrame({"lang": lang, "feature": used, "n": own[used]})
 
     counts = rows.where(drawn).mapInPandas(count, "lang string, feature int, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sizes)
@@ -124,17 +133,22 @@ class WordScores:
     def look_up(self, words: list[str]) -> np.ndarray:
         if len(self.rows) >= REMEMBERED_WORDS:
             self.rows, self.used = {}, 1
+        new = []
         for word in set(words).difference(self.rows):
-            letters = sum(map(str.isalpha, word))
-            if not letters:
+            if word.isalpha() or any(map(str.isalpha, word)):
+                new.append(word)
+            else:
                 self.rows[word] = 0
-                continue
-            if self.used == len(self.letters):
-                self.scores = np.concatenate([self.scores, np.zeros_like(self.scores)])
-                self.letters = np.concatenate([self.letters, np.zeros_like(self.letters)])
-            self.scores[self.used], self.letters[self.used] = self.model.score_word(word), letters
-            self.rows[word] = self.used
-            self.used += 1
+        if new:
+            end = self.used + len(new)
+            if end > len(self.letters):
+                more = max(end, 2 * len(self.letters)) - len(self.letters)
+                self.scores = np.concatenate([self.scores, np.zeros((more, self.scores.shape[1]), np.float32)])
+                self.letters = np.concatenate([self.letters, np.zeros(more, np.int32)])
+            self.scores[self.used : end] = self.model.score_words(new)
+            self.letters[self.used : end] = [len(w) if w.isalpha() else sum(map(str.isalpha, w)) for w in new]
+            self.rows.update(zip(new, range(self.used, end)))
+            self.used = end
         return np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))
 
 
@@ -201,7 +215,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x languages numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordScores(shared.value)
+        words = shared.value.known
         for batch in batches:
             lang, score, spans = zip(*(label_text(t, words) for t in texts_of(batch))) if batch.num_rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -215,7 +229,7 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordScores(shared.value)
+        words = shared.value.known
         for batch in batches:
             found = (label_text(t, words) for t in texts_of(batch, text_col))
             yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score, _ in found], pa.bool_()))
