@@ -60,6 +60,13 @@ def city_containing_name(text: Column | str, cities: Cities = TARGET_CITIES) ->
     return out
 
 
+def city_of_path(path: Column | str, cities: Cities = TARGET_CITIES) -> Column:
+    """City that is a whole '/' segment of the path, else the first whose name occurs in it, or null."""
+    folders = F.split(fold(path), "/")
+    whole = F.coalesce(*[F.when(F.array_contains(folders, name.lower()), F.lit(name)) for _, name in cities])
+    return F.coalesce(whole, city_containing_name(path, cities))
+
+
 def city_from_municipio(text: Column | str, cities: Cities = TARGET_CITIES) -> Column:
     """City named by a raw municipality cell: by its code when it has digits, else by exact name; '' otherwise."""
     code = municipality_code(text)

@@ -59,6 +59,16 @@ def parse_legacy_number(c: Column | str) -> Column:
     return F.when(t.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), t.cast("double"))
 
 
+def parse_decimal_number(c: Column | str) -> Column:
+    """A number whose only mark is the decimal one; with both marks the later is, and the other marks thousands.
+
+    For prices, where ``1.234`` means a little over one. Spaces, currency and percent signs are dropped.
+    """
+    t = F.regexp_replace(col_of(c), r"[\s\u00a0€%]", "")
+    plain = F.when(t.rlike(r",[^.]*$"), F.translate(t, ",.", ".")).otherwise(F.translate(t, ",", ""))
+    return F.when(plain.rlike(r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"), plain.try_cast("double"))
+
+
 def sql_locale_number(expr: str) -> str:
     """The same rules in DuckDB SQL."""
     d = f"regexp_replace({expr}, '[^0-9.,\\-]', '', 'g')"

@@ -12,12 +12,17 @@ from indicia.operators import (
     catalog,
     conversation,
     dashboard,
+    facts,
     filters,
     gold,
+    labour,
     manifest,
     mobility,
+    mobility_records,
     national,
+    prices,
     profile,
+    quality,
     retrieval,
     semantic,
     silver,
@@ -36,7 +41,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def _collect_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
     for module in (silver, gold, national, semantic, mobility, dashboard, filters, analytics, bikes, catalog, manifest,
-                   values, profile, conversation, retrieval, landed, html, publish, dashboard_plan,
+                   values, profile, conversation, facts, prices, mobility_records, labour, quality, retrieval, landed, html, publish, dashboard_plan,
                    accident_stream, bike_stream, file_stream):
         for name in dir(module):
             if name.endswith("_query") and not name.startswith("_"):

@@ -9,7 +9,6 @@ recent years reads only those folders.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Callable
 from functools import reduce
@@ -30,7 +29,7 @@ from indicia.operators.mobility import observations_accidents
 from indicia.operators.national import gold_with_national, silver_national_tables
 from indicia.operators.semantic import semantic_observations, serving_indicators
 from indicia.operators.silver import silver_accidents, silver_employment
-from indicia.plans.tables import append_rows, complete_versions, current_path, write_version
+from indicia.plans.tables import append_rows, complete_versions, current_path, folder_of, write_version
 from indicia.session import work_path
 from indicia.sources.landed import bronze_inventory
 from indicia.sources.tables import read_table
@@ -99,13 +98,8 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     return report
 
 
-def _folder_of(data_dir: str) -> str:
-    """One folder for each data folder: publishing again replaces what readers see, an unfinished refresh goes on."""
-    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def publish_serving_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    out_dir = work_path(spark, "published", _folder_of(data_dir))
+    out_dir = work_path(spark, "published", folder_of(data_dir))
     return publish_tables(spark, published_tables(spark, data_dir), out_dir)
 
 
@@ -164,4 +158,4 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_dir: str, steps: lis
 
 
 def monthly_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_refresh(spark, data_dir, work_path(spark, "refresh", _folder_of(data_dir)))
+    return monthly_refresh(spark, data_dir, work_path(spark, "refresh", folder_of(data_dir)))

@@ -10,6 +10,7 @@ overwritten or deleted.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -19,6 +20,11 @@ VERSION_PREFIX = "v"
 _VERSION_DIR = re.compile(r"^v(\d{8})(?:_([0-9a-f]+))?$")
 
 
+def folder_of(data_dir: str) -> str:
+    """One folder name for each data folder: a job run again continues or replaces what it wrote for the same data."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

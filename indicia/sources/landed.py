@@ -164,7 +164,7 @@ def normalize_headers(files: DataFrame) -> DataFrame:
     return z.select("file_id", (F.col("pos") + 1).cast("int").alias("position"), F.col("f.raw").alias("raw_name"), F.col("f.name").alias("name"))
 
 
-def _data_lines(c: DataFrame) -> DataFrame:
+def csv_data_lines(c: DataFrame) -> DataFrame:
     """(file, 1-based data line number, line) for the non-empty lines after the header."""
     body = c.select(
         "*", F.filter(F.slice("lines", F.col("h") + 2, 1 << 30), lambda l: l != "").alias("body")
@@ -177,7 +177,7 @@ def _data_lines(c: DataFrame) -> DataFrame:
 
 def read_csv_mixed(files: DataFrame) -> DataFrame:
     """Every landed CSV as cells: (file, data line, normalised header column, field text)."""
-    lines = _data_lines(csv_files(files))
+    lines = csv_data_lines(csv_files(files))
     vals = lines.select(
         "file_id", "row_number", "names",
         split_fields(F.col("line"), F.col("delimiter")).alias("vals"),
@@ -205,7 +205,7 @@ def stage_raw_records(files: DataFrame) -> DataFrame:
         F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
     )
     chosen = files.join(newest, ["path", "file_id"], "left_semi")
-    lines = _data_lines(csv_files(chosen)).filter(balanced_quotes(F.col("line")))
+    lines = csv_data_lines(csv_files(chosen)).filter(balanced_quotes(F.col("line")))
     vals = split_fields(F.col("line"), F.col("delimiter"))
     record = F.to_json(
         F.map_from_arrays(F.col("names"), F.transform(F.sequence(F.lit(1), F.size("names")), lambda k: F.coalesce(F.get(vals, k - 1), F.lit("")))),
@@ -215,7 +215,7 @@ def stage_raw_records(files: DataFrame) -> DataFrame:
 
 def staging_load_report(files: DataFrame) -> DataFrame:
     """Per staged file: lines kept and lines skipped because their quotes do not balance."""
-    lines = _data_lines(csv_files(files))
+    lines = csv_data_lines(csv_files(files))
     return lines.groupBy("file_id", "path").agg(
         F.count_if(balanced_quotes(F.col("line"))).alias("lines_staged"),
         F.count_if(~balanced_quotes(F.col("line"))).alias("lines_skipped"),
@@ -397,7 +397,7 @@ def silver_municipal_union(files: DataFrame) -> DataFrame:
     muni = files.filter(F.col("scope") == "municipal")
     newest = muni.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
     chosen = muni.join(newest, ["path", "file_id"], "left_semi")
-    lines = _data_lines(csv_files(chosen)).withColumn("vals", split_fields(F.col("line"), F.col("delimiter")))
+    lines = csv_data_lines(csv_files(chosen)).withColumn("vals", split_fields(F.col("line"), F.col("delimiter")))
     vals = F.transform(F.sequence(F.lit(1), F.size("names")), lambda k: F.coalesce(F.get(F.col("vals"), k - 1), F.lit("")))
     first = lines.select("file_id", "row_number", "names", vals.alias("vals")).groupBy("file_id", "names", "vals").agg(F.min("row_number").alias("row_number"))
     records = first.select("file_id", "row_number", F.map_from_arrays("names", "vals").alias("record"))
