@@ -226,19 +226,29 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS,
     return small.unionByName(large.mapInArrow(listed, schema)).withColumnRenamed("id", id_col)
 
 
+@lru_cache(2)
+def piece_bytes(model: bytes) -> pa.Array:
+    """The bytes that each id stands for, null for ids of control pieces."""
+    pieces = load(model)
+    known = {i: p.replace(SPACE, " ").encode() for p, i in pieces.ids.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
+    return pa.array(map(known.get, range(max(known) + 1)), pa.large_binary())
+
+
 def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids", into: str = "text") -> DataFrame:
     """The rows with the text of their ids in ``into``; null ids give null, unknown ids an error.
 
     The model's own space sign (U+2581) in a text comes back as a space, as with the library.
     """
 
-    def decode(lists: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces = load(model)
-        known = {i: p.replace(SPACE, " ").encode() for p, i in pieces.ids.items()} | {i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-        for ids in lists:
-            yield ids.map(lambda x: None if x is None else b"".join(map(known.__getitem__, x.tolist())).decode(errors="replace")[1:])
+    def decode(lists: pa.Array) -> pa.Array:
+        pieces = piece_bytes(model).take(lists.values)
+        if pieces.null_count > lists.values.null_count:
+            raise ValueError("ids without a piece")
+        at = np.frombuffer(pieces.buffers()[1], np.int64)[lists.offsets.to_numpy()].tolist()
+        data = memoryview(pieces.buffers()[2] or b"")
+        return pa.array([str(data[a:b], "utf-8", "replace").removeprefix(" ") if ok else None for a, b, ok in zip(at, at[1:], lists.is_valid().to_pylist())], pa.string())
 
-    return encoded.withColumn(into, F.pandas_udf(decode, "string")(ids_col))
+    return encoded.withColumn(into, F.arrow_udf(decode, "string")(ids_col))
 
 
 def piece_codec_query(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
