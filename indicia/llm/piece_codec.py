@@ -11,7 +11,7 @@ ids between its two states.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +28,8 @@ from indicia.sources.tables import read_table
 CHUNK_CHARS = 65_536
 #: Words whose ids a worker process remembers; it then starts afresh.
 REMEMBERED_WORDS = 500_000
+#: Texts whose ids are handed on at once; Spark's own batches can hold thousands of long ones.
+TEXTS_AT_ONCE = 256
 #: What a character without a piece costs beyond the lowest score.
 UNKNOWN_PENALTY = 10.0
 
@@ -37,7 +39,7 @@ def best_paths(text: str, own: int, model: PieceModel, starts: int) -> tuple[np.
 
     Only positions below ``own`` start a piece. Equal scores keep the longer last piece.
     """
-    unknown = min(model.scores.values()) - UNKNOWN_PENALTY
+    unknown = model.lowest - UNKNOWN_PENALTY
     score = np.full((len(text) + 1, starts), -np.inf)
     length = np.zeros((len(text) + 1, starts), np.int32)
     score[range(starts), range(starts)] = 0
@@ -52,11 +54,11 @@ def best_paths(text: str, own: int, model: PieceModel, starts: int) -> tuple[np.
     return score, length
 
 
-def path_ids(text: str, start: int, end: int, length: np.ndarray, model: PieceModel) -> list[int]:
-    """Ids of the best path between two positions; a character without a piece gives its bytes."""
+def path_ids(text: str, start: int, end: int, length: Sequence[int], model: PieceModel) -> list[int]:
+    """Ids of the best path between two positions, by the last piece's length at each; a character without a piece gives its bytes."""
     pieces = []
     while end > start:
-        n = int(length[end, start])
+        n = int(length[end])
         pieces.append(text[end - n : end])
         end -= n
     return [i for p in reversed(pieces) for i in ([model.ids[p]] if p in model.ids else [model.byte_ids[b] for b in p.encode()])]
@@ -78,19 +80,21 @@ class WordIds(dict):
 
 def word_path(word: str, model: PieceModel) -> tuple[bytes, float]:
     """The word's best path, by plain lists: there is one start only."""
-    unknown = min(model.scores.values()) - UNKNOWN_PENALTY if any(c not in model.scores for c in word) else 0.0
-    n, get = len(word), model.scores.get
+    unknown = model.lowest - UNKNOWN_PENALTY
+    n, scores, begins = len(word), model.scores, model.begins
     score, last = [0.0] + [-np.inf] * n, [0] * (n + 1)
-    for p in range(n):
-        for q in range(p + 1, min(p + model.longest, n) + 1):
-            s = get(word[p:q])
-            if s is None:
-                if q > p + 1:
-                    continue
-                s = unknown
-            if score[p] + s > score[q]:
-                score[q], last[q] = score[p] + s, q - p
-    ids = path_ids(word, 0, n, np.array(last)[:, None], model)
+    for p, letter in enumerate(word):
+        so_far = score[p]
+        if letter not in scores and so_far + unknown > score[p + 1]:
+            score[p + 1], last[p + 1] = so_far + unknown, 1
+        for q in range(p + 1, n + 1):
+            piece = word[p:q]
+            if piece in scores:
+                if so_far + scores[piece] > score[q]:
+                    score[q], last[q] = so_far + scores[piece], q - p
+            elif piece not in begins:
+                break
+    ids = path_ids(word, 0, n, last, model)
     return np.array(ids, "<i4").tobytes(), score[n]
 
 
@@ -131,9 +135,9 @@ class Chunk:
     def ids(self, begin: int, end: int) -> bytes:
         model, stop = self.words.model, self.own - self.tail + end
         if not self.head:
-            return np.array(path_ids(self.text, begin, stop, self.last[1], model), "<i4").tobytes()
-        first = path_ids(self.text[: self.head], begin, self.head, self.first[1], model)
-        last = path_ids(self.text[self.tail :], 0, stop, self.last[1], model)
+            return np.array(path_ids(self.text, begin, stop, self.last[1][:, begin], model), "<i4").tobytes()
+        first = path_ids(self.text[: self.head], begin, self.head, self.first[1][:, begin], model)
+        last = path_ids(self.text[self.tail :], 0, stop, self.last[1][:, 0], model)
         return np.array(first, "<i4").tobytes() + b"".join(b for b, _ in self.middle()) + np.array(last, "<i4").tobytes()
 
 
@@ -211,7 +215,7 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_ids(model)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
             done = [b"".join([words[w][0] for w in WORD.findall(spaced(t))]) for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), _id_lists(done)], ["id", "ids"])
 
@@ -240,13 +244,14 @@ def decode_pieces(encoded: DataFrame, model: bytes, ids_col: str = "ids", into:
     The model's own space sign (U+2581) in a text comes back as a space, as with the library.
     """
 
-    def decode(lists: pa.Array) -> pa.Array:
-        pieces = piece_bytes(model).take(lists.values)
-        if pieces.null_count > lists.values.null_count:
+    def text_of(ids: pa.Array) -> str:
+        pieces = piece_bytes(model).take(ids)
+        if pieces.null_count:
             raise ValueError("ids without a piece")
-        at = np.frombuffer(pieces.buffers()[1], np.int64)[lists.offsets.to_numpy()].tolist()
-        data = memoryview(pieces.buffers()[2] or b"")
-        return pa.array([str(data[a:b], "utf-8", "replace").removeprefix(" ") if ok else None for a, b, ok in zip(at, at[1:], lists.is_valid().to_pylist())], pa.string())
+        return b"".join(pieces.buffers()[2:]).decode(errors="replace").removeprefix(" ") if len(ids) else ""
+
+    def decode(lists: pa.Array) -> pa.Array:
+        return pa.array([text_of(ids.values) if ids.is_valid else None for ids in lists], pa.string())
 
     return encoded.withColumn(into, F.arrow_udf(decode, "string")(ids_col))
 
