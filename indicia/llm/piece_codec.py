@@ -1,17 +1,13 @@
-"""SentencePiece ids of whole texts by best total score, and the way back.
-
-Best segmentation is a longest path over character positions, so a stretch of
-text acts as a matrix in the (max, +) algebra: entry (i, j) is the best score
-from i characters inside the stretch, where the piece before it ended, to j
-characters behind it, where its own last piece ends. Giant texts are cut into
-chunks at fixed places. Their matrices are made independently, multiplied in
-order to find the states at every cut, and each chunk then writes its own
-ids between its two states.
+"""SentencePiece ids of whole texts, and the way back.
+
+The SentencePiece library merges the pieces. A merge never joins two letters
+that stand side by side in no piece, so giant texts are cut there into chunks,
+which are encoded independently and put together in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,145 +17,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicia.llm.common import map_groups, renamed, schema_of, texts_of, tokenizer_file, written
-from indicia.llm.pieces import SPACE, WORD, PieceModel, load, spaced
+from indicia.llm.pieces import SPACE, PieceModel, load, spaced
 from indicia.sources.tables import read_table
 
-#: Texts of more characters are cut into chunks of so many.
+#: Texts of so many characters or more are cut into chunks of about so many.
 CHUNK_CHARS = 65_536
-#: Words whose ids a worker process remembers; it then starts afresh.
-REMEMBERED_WORDS = 500_000
 #: Texts whose ids are handed on at once; Spark's own batches can hold thousands of long ones.
 TEXTS_AT_ONCE = 256
-#: What a character without a piece costs beyond the lowest score.
-UNKNOWN_PENALTY = 10.0
-
-
-def best_paths(text: str, own: int, model: PieceModel, starts: int) -> tuple[np.ndarray, np.ndarray]:
-    """Best scores to every position from each of the first ``starts`` ones, and the length of the last piece.
-
-    Only positions below ``own`` start a piece. Equal scores keep the longer last piece.
-    """
-    unknown = model.lowest - UNKNOWN_PENALTY
-    score = np.full((len(text) + 1, starts), -np.inf)
-    length = np.zeros((len(text) + 1, starts), np.int32)
-    score[range(starts), range(starts)] = 0
-    for p in range(own):
-        if not np.isfinite(score[p]).any():
-            continue
-        for q in range(p + 1, min(p + model.longest, len(text)) + 1):
-            s = model.scores.get(text[p:q], unknown if q == p + 1 else None)
-            if s is not None:
-                better = score[p] + s > score[q]
-                score[q, better], length[q, better] = (score[p] + s)[better], q - p
-    return score, length
-
-
-def path_ids(text: str, start: int, end: int, length: Sequence[int], model: PieceModel) -> list[int]:
-    """Ids of the best path between two positions, by the last piece's length at each; a character without a piece gives its bytes."""
-    pieces = []
-    while end > start:
-        n = int(length[end])
-        pieces.append(text[end - n : end])
-        end -= n
-    return [i for p in reversed(pieces) for i in ([model.ids[p]] if p in model.ids else [model.byte_ids[b] for b in p.encode()])]
-
-
-class WordIds(dict):
-    """(ids as little-endian 32-bit numbers, score) of each word, found when it is first met."""
-
-    def __init__(self, model: PieceModel):
-        super().__init__()
-        self.model = model
-
-    def __missing__(self, word: str) -> tuple[bytes, float]:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        found = self[word] = word_path(word, self.model)
-        return found
-
-
-def word_path(word: str, model: PieceModel) -> tuple[bytes, float]:
-    """The word's best path, by plain lists: there is one start only."""
-    unknown = model.lowest - UNKNOWN_PENALTY
-    n, scores, begins = len(word), model.scores, model.begins
-    score, last = [0.0] + [-np.inf] * n, [0] * (n + 1)
-    for p, letter in enumerate(word):
-        so_far = score[p]
-        if letter not in scores and so_far + unknown > score[p + 1]:
-            score[p + 1], last[p + 1] = so_far + unknown, 1
-        for q in range(p + 1, n + 1):
-            piece = word[p:q]
-            if piece in scores:
-                if so_far + scores[piece] > score[q]:
-                    score[q], last[q] = so_far + scores[piece], q - p
-            elif piece not in begins:
-                break
-    ids = path_ids(word, 0, n, last, model)
-    return np.array(ids, "<i4").tobytes(), score[n]
 
 
-@lru_cache(2)
-def word_ids(model: bytes) -> WordIds:
-    return WordIds(load(model))
+def chunks_of(text: str, size: int, model: PieceModel) -> Iterator[str]:
+    """The text in chunks of ``size`` characters, and as many more as it takes to the next place that no piece spans."""
+    begin = 0
+    while begin < len(text):
+        end = begin + size
+        while end < len(text) and text[end - 1 : end + 1] in model.pairs:
+            end += 1
+        yield text[begin:end]
+        begin = end
 
 
-class Chunk:
-    """A chunk of ``own`` characters and those behind it that its last piece may reach.
+def chunk_ids(chunk: str, model: PieceModel) -> bytes:
+    """Ids of a chunk of a spaced text, as little-endian 32-bit numbers.
 
-    Pieces never reach beyond a word, so only the words at the chunk's two
-    ends have several states; what lies between has one score.
+    The library puts a space before every text. A line break keeps it apart from the chunk, and the ids of both are taken off.
     """
-
-    def __init__(self, text: str, own: int, words: WordIds):
-        self.text, self.own, self.words, model = text, own, words, words.model
-        cuts = [m.end() for m in WORD.finditer(text) if m.end() <= own]
-        self.head, self.tail = (cuts[0], cuts[-1]) if cuts else (0, 0)
-        self.states = model.longest
-        self.first = best_paths(text[: self.head], self.head, model, min(self.states, self.head + 1))
-        starts = 1 if cuts else min(self.states, len(text) + 1)
-        self.last = best_paths(text[self.tail :], own - self.tail, model, starts)
-
-    def middle(self) -> list[tuple[bytes, float]]:
-        return [self.words[w] for w in WORD.findall(self.text[self.head : self.tail])]
-
-    def matrix(self) -> np.ndarray:
-        out = np.full((self.states, self.states), -np.inf)
-        ends = self.last[0][self.own - self.tail :][: self.states].T
-        if self.head:
-            begins = self.first[0][self.head][:, None] + sum(s for _, s in self.middle())
-            out[: len(begins), : ends.shape[1]] = begins + ends
-        else:
-            out[: len(ends), : ends.shape[1]] = ends
-        return out
-
-    def ids(self, begin: int, end: int) -> bytes:
-        model, stop = self.words.model, self.own - self.tail + end
-        if not self.head:
-            return np.array(path_ids(self.text, begin, stop, self.last[1][:, begin], model), "<i4").tobytes()
-        first = path_ids(self.text[: self.head], begin, self.head, self.first[1][:, begin], model)
-        last = path_ids(self.text[self.tail :], 0, stop, self.last[1][:, 0], model)
-        return np.array(first, "<i4").tobytes() + b"".join(b for b, _ in self.middle()) + np.array(last, "<i4").tobytes()
-
-
-def chunks_of(text: str, size: int, longest: int) -> Iterator[tuple[int, str, int]]:
-    """(number, characters with those a last piece may reach, own length) of each chunk of a text."""
-    for k, at in enumerate(range(0, len(text), size)):
-        yield k, text[at : at + size + longest - 1], min(size, len(text) - at)
-
-
-def states_at_cuts(matrices: list[np.ndarray]) -> list[int]:
-    """The state at the begin of each chunk on the best path of the whole text, and 0 at its end."""
-    size = len(matrices[0])
-    score = np.full(size, -np.inf)
-    score[0] = 0
-    before = []
-    for m in matrices:
-        before.append(score)
-        score = (score[:, None] + m).max(0)
-    states = [0]
-    for score, m in zip(reversed(before), reversed(matrices)):
-        states.append(int((score + m[:, states[-1]]).argmax()))
-    return states[::-1]
+    return np.array(model.library.encode("\n" + chunk)[len(model.library.encode("\n")) :], "<i4").tobytes()
 
 
 def _id_lists(encoded: list[bytes]) -> pa.Array:
@@ -168,55 +51,39 @@ def _id_lists(encoded: list[bytes]) -> pa.Array:
 
 
 def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFrame:
-    """(row, ids) of the texts that are cut into chunks.
-
-    One text's matrices meet in one task: 2 KB for each 64 K characters, so 64 MB for the longest text a cell can hold.
-    """
+    """(row, ids) of the texts that are cut into chunks."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        longest = load(model).longest
         for batch in batches:
             for row, text in zip(batch["row"], batch["text"]):
-                for k, part, own in chunks_of(spaced(text), chunk_chars, longest):
-                    yield pd.DataFrame({"row": [row], "chunk": [k], "part": [part], "own": [own]})
-
-    def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            made = [Chunk(t, n, word_ids(model)).matrix().tobytes() for t, n in zip(batch["part"], batch["own"])]
-            yield batch[["row", "chunk"]].assign(matrix=made)
-
-    def scan(text: pd.DataFrame) -> pd.DataFrame:
-        size = load(model).longest
-        states = states_at_cuts([np.frombuffer(m).reshape(size, size) for m in text["matrix"]])
-        return text[["row", "chunk"]].assign(begin=states[:-1], end=states[1:])
+                for k, chunk in enumerate(chunks_of(spaced(text), chunk_chars, load(model))):
+                    yield pd.DataFrame({"row": [row], "chunk": [k], "part": [chunk]})
 
-    def trace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [Chunk(t, n, word_ids(model)).ids(b, e) for t, n, b, e in zip(batch["part"], batch["own"], batch["begin"], batch["end"])]
-            yield batch[["row", "chunk"]].assign(ids=found)
+            yield batch[["row", "chunk"]].assign(ids=[chunk_ids(c, load(model)) for c in batch["part"]])
 
-    chunks = written(giants.mapInPandas(cut, "row long, chunk int, part string, own int"), "text-chunks")
-    matrices = chunks.repartition("row", "chunk").mapInPandas(weigh, "row long, chunk int, matrix binary")
-    states = map_groups(matrices, ["row"], ["chunk"], scan, "row long, chunk int, begin int, end int")
-    traced = chunks.join(states, ["row", "chunk"]).mapInPandas(trace, "row long, chunk int, ids binary")
-    return map_groups(traced, ["row"], ["chunk"], lambda t: pd.DataFrame({"row": t["row"][:1], "ids": [b"".join(t["ids"])]}), "row long, ids binary")
+    chunks = giants.mapInPandas(cut, "row long, chunk int, part string").repartition("row", "chunk")
+    encoded = chunks.mapInPandas(encode, "row long, chunk int, ids binary")
+    return map_groups(encoded, ["row"], ["chunk"], lambda t: pd.DataFrame({"row": t["row"][:1], "ids": [b"".join(t["ids"])]}), "row long, ids binary")
 
 
 def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
-    """Per row its id and ``ids``, the segmentation with the highest total score (bytes where no piece fits).
+    """Per row its id and ``ids``, those that the SentencePiece library gives without begin and end tokens.
 
-    ``chunk_chars`` must be at least the longest piece's length. Equal totals may be resolved differently at a chunk's ends. A null or
-    empty text gives an empty list; repeated rows and ids each give their own
-    row; other columns are not read.
+    Texts of ``chunk_chars`` characters or more are encoded in chunks; a word
+    that pieces could span throughout, such as one letter repeated, stays in
+    one chunk. A null or empty text gives an empty list; repeated rows and ids
+    each give their own row; other columns are not read.
     """
     rows = renamed(docs, id=id_col, text=text_col)
     giant = F.length("text") >= chunk_chars
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_ids(model)
+        library = load(model).library
         for batch in (b.slice(at, TEXTS_AT_ONCE) for b in batches for at in range(0, b.num_rows, TEXTS_AT_ONCE)):
-            done = [b"".join([words[w][0] for w in WORD.findall(spaced(t))]) for t in texts_of(batch)]
+            done = [np.array(library.encode(t), "<i4").tobytes() for t in texts_of(batch)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), _id_lists(done)], ["id", "ids"])
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

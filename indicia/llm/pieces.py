@@ -13,7 +13,7 @@ WORD = re.compile(f"{SPACE}*[^\\W_²]+|{SPACE}*(?:(?![{SPACE}\n])[\\W_²])+|{SPA
 
 
 class PieceModel:
-    """Scores and ids of the ordinary pieces, what these begin with, and the ids of the 256 byte pieces.
+    """Scores and ids of the ordinary pieces, the pairs of letters inside them, the ids of the 256 byte pieces, and the library's own encoder.
 
     No piece reaches beyond one match of WORD, so a text falls apart into
     these words, and each is segmented by itself. Models for which that does
@@ -28,9 +28,8 @@ class PieceModel:
         ordinary = [i for i in range(n) if not (sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i))]
         self.ids = {sp.id_to_piece(i): i for i in ordinary}
         self.scores = {p: sp.get_score(i) for p, i in self.ids.items()}
-        self.begins = {p[:n] for p in self.ids for n in range(1, len(p))}
-        self.longest = max(map(len, self.ids))
-        self.lowest = min(self.scores.values())
+        self.pairs = {p[i : i + 2] for p in self.ids for i in range(len(p) - 1)}
+        self.library = sp
         if not self.byte_ids or any(not WORD.fullmatch(p) for p in self.ids):
             raise ValueError("the model needs byte fallback and pieces that do not join words with spaces or signs behind them")
         if sp.normalize("a  b\tﬁ ") != f"{SPACE}a{SPACE * 2}b\tﬁ{SPACE}":

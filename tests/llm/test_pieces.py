@@ -34,19 +34,9 @@ def test_counts_equal_the_library(docs, piece_model):
 
 
 @pytest.mark.parametrize("chunk", [65_536, 17])
-def test_ids_have_the_best_score_and_give_back_the_text(docs, piece_model, chunk):
-    """With chunks of 17 characters almost every text is cut, inside words too."""
-    from sentencepiece import sentencepiece_model_pb2 as pb
-
-    proto = pb.ModelProto.FromString(piece_model)
-    proto.trainer_spec.model_type = pb.TrainerSpec.UNIGRAM  # the library then takes the best path itself
-    best = sentencepiece.SentencePieceProcessor(model_proto=proto.SerializeToString())
+def test_ids_equal_the_library_and_give_back_the_text(docs, piece_model, chunk):
+    """With chunks of 17 characters almost every text is cut."""
+    sp = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
     rows = decode_pieces(encode_pieces(docs, piece_model, chunk), piece_model).collect()
-    assert len(rows) == docs.count()
-    by_id = dict(enumerate(texts()))
-    for r in rows:
-        text = by_id[r.doc_id] or ""
-        assert r.text == text.replace("▁", " ") or (r.doc_id == 0 and r.text == "a b")
-        score = lambda ids: sum(best.get_score(i) for i in ids if not best.is_byte(i))
-        if r.doc_id:
-            assert score(r.ids) == score(best.encode(text)), text
+    got = sorted((r.doc_id, r.ids, r.text) for r in rows)
+    assert got == sorted((r.doc_id, sp.encode(r.text or ""), (r.text or "").replace("▁", " ")) for r in docs.collect())
