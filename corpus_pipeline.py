@@ -20,7 +20,7 @@ SEQUENCE_TOKENS = 2048
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a letter, or without a main language, go."""
+    """Documents without a letter or a recognisable language go; mixed ones stay."""
     return keep_identified(docs, learn(docs))
 
 

@@ -224,15 +224,22 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text has letters and one language with ``least_score`` of them."""
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text has a language, however many others it is mixed with.
+
+    A model without languages can tell none, so every text with letters stays.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value.known
         for batch in batches:
-            found = (label_text(t, words) for t in texts_of(batch, text_col))
-            yield batch.filter(pa.array([lang != UNDETERMINED and score >= least_score for lang, score, _ in found], pa.bool_()))
+            texts = texts_of(batch, text_col)
+            if words.model.languages:
+                kept = [label_text(t, words)[0] != UNDETERMINED for t in texts]
+            else:
+                kept = [any(map(str.isalpha, t)) for t in texts]
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 

@@ -1,5 +1,7 @@
 """The pipeline keeps clean documents, removes copies and packs what is left."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -22,3 +24,13 @@ def test_stages(spark, tmp_path):
     assert set(left[2]) == set(range(40))
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(range(40))
+
+
+def test_language_stage_keeps_mixed_and_unlabelled_texts(spark, tmp_path):
+    # Made-up texts, the last but two in equal parts of three languages.
+    parts = {"en": "the sea and the wind " * 9, "el": "η θάλασσα και ο άνεμος " * 9, "ru": "море и ветер над водой " * 9}
+    rows = [*((i, text, lang) for i, (lang, text) in enumerate(parts.items())), (3, "".join(parts.values()), None), (4, "12 !!", "en"), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for labelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
+        kept = corpus_pipeline.identify_language(spark, labelled, str(tmp_path))
+        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
