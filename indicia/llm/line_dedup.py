@@ -18,6 +18,19 @@ from indicia.sources.tables import read_table
 
 #: Shorter repeated runs, such as licence lines and headings, stay.
 LEAST_WORDS = 50
+#: A letter of the scripts that are written without spaces.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+#: One such letter with the marks and signs around it, or a run of other characters without white space.
+WORD = rf"\p{{P}}*+[\p{{L}}&&[{UNSPACED}]][\p{{M}}\p{{P}}]*+|[\S&&[\P{{L}}[^{UNSPACED}]]]++"
+
+#: Where these scripts lie, with some others; lines without such characters are counted by the plain pattern, which is much faster.
+MAYBE_UNSPACED = r"[\x{E00}-\x{1FFF}\x{2E80}-\x{10FFFF}]"
+
+
+def _words(line: Column) -> Column:
+    """How many words the line has; each letter of a script without spaces is one."""
+    unspaced = (F.octet_length(line) > F.length(line)) & line.rlike(MAYBE_UNSPACED)
+    return F.when(unspaced, F.regexp_count(line, F.lit(WORD))).otherwise(F.regexp_count(line, F.lit(r"\S+")))
 
 
 def _numbered(values: DataFrame, *columns: str) -> DataFrame:
@@ -31,7 +44,7 @@ def _numbered(values: DataFrame, *columns: str) -> DataFrame:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """One row per line that is not blank: pos counts these lines, at counts all of them."""
-    parts = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"), F.regexp_count(line, F.lit(r"\S+")).alias("words")))
+    parts = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("at"), line.alias("line"), _words(line).alias("words")))
     lines = docs.select("id", "row_key", F.posexplode(F.filter(parts, lambda p: p["words"] > 0)).alias("pos", "part"))
     line = F.col("part.line")
     return lines.select("id", "row_key", "pos", "part.at", F.xxhash64(line).alias("hash"), F.xxhash64(F.lit(1), line).alias("other_hash"), "part.words")

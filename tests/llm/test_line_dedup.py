@@ -50,3 +50,13 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     got = sorted(map(tuple, delete_repeated_lines(df).collect()), key=str)
     assert got == [(1, "x"), (1, "x"), (2, ""), (None, f"{passage}\ny")]
     assert delete_repeated_lines(df.limit(0)).count() == 0
+
+
+def test_letters_of_scripts_without_spaces_count_as_words(spark):
+    # Made-up lines: 52 Chinese, 54 Japanese and 55 Thai letters; the last two lines hold 48 letters and 49 words.
+    long = ["春夏秋冬山川草木日月星辰。" * 4 + "东西南北", "さくらのはなが、カキクケコ" * 4 + "あいうえおか", "ภาษาไทยดีมาก" * 5]
+    short = ["春夏秋冬山川草木日月星辰。" * 4, "a-b, " * 49]
+    rows = [(i, f"{i}\n{x}") for x in long + short for i in (1, 2)]
+    df = spark.createDataFrame([(10 * k + i, t) for k, (i, t) in enumerate(rows)], "doc_id long, text string")
+    got = [r.text for r in delete_repeated_lines(df).orderBy("doc_id").collect()]
+    assert got == [t if i == 1 or t[2:] in short else "2" for i, t in rows]
