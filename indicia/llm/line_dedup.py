@@ -119,7 +119,9 @@ def later_copies(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
 def delete_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows, all their columns kept, without the runs of lines that repeat earlier text.
 
-    A run counts from ``least_words`` words on. Blank lines neither break nor
+    A run counts from ``least_words`` words on. Only whole lines are compared:
+    a repeated passage that begins or ends inside a longer line is found only
+    as far as its whole lines make a run. Blank lines neither break nor
     make a run; those inside a deleted one go with it. A text of which nothing
     is left becomes empty, a null text stays null, and texts without repeats
     stay as they are. Rows with the same id and text count as one document and
