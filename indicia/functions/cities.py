@@ -68,10 +68,10 @@ def city_of_path(path: Column | str, cities: Cities = TARGET_CITIES) -> Column:
 
 
 def city_from_municipio(text: Column | str, cities: Cities = TARGET_CITIES) -> Column:
-    """City named by a raw municipality cell: by its code when it has digits, else by exact name; '' otherwise."""
+    """City of a raw municipality cell: by its code when it has digits, else the first whose name it contains; '' otherwise."""
     code = municipality_code(text)
     return F.coalesce(
-        F.when(code != "", city_by_code(code, cities)).otherwise(city_by_name(text, cities)),
+        F.when(code != "", city_by_code(code, cities)).otherwise(city_containing_name(text, cities)),
         F.lit(""),
     )
 
@@ -99,19 +99,21 @@ def sql_city_by_name(expr: str, cities: Cities = TARGET_CITIES) -> str:
     return f"(CASE trim(strip_accents(lower({expr}))) {whens} END)"
 
 
+def sql_city_containing_name(expr: str, cities: Cities = TARGET_CITIES) -> str:
+    whens = " ".join(f"WHEN strpos(strip_accents(lower({expr})), '{n.lower()}') > 0 THEN '{n}'" for _, n in cities)
+    return f"(CASE {whens} END)"
+
+
 def sql_city_from_municipio(expr: str, cities: Cities = TARGET_CITIES) -> str:
     code = sql_municipality_code(expr)
     return (
         f"coalesce(CASE WHEN {code} <> '' THEN {sql_city_by_code(code, cities)} "
-        f"ELSE {sql_city_by_name(expr, cities)} END, '')"
+        f"ELSE {sql_city_containing_name(expr, cities)} END, '')"
     )
 
 
 def sql_resolve_city(expr: str, cities: Cities = TARGET_CITIES) -> str:
-    contains = " ".join(
-        f"WHEN strpos(strip_accents(lower({expr})), '{n.lower()}') > 0 THEN '{n}'" for _, n in cities
-    )
     return (
         f"coalesce({sql_city_by_code(sql_municipality_code(expr), cities)}, "
-        f"{sql_city_by_name(expr, cities)}, (CASE {contains} END), '')"
+        f"{sql_city_by_name(expr, cities)}, {sql_city_containing_name(expr, cities)}, '')"
     )

@@ -27,19 +27,25 @@ def _spanish(text: Column) -> Column:
     return F.translate(text, ",.", ".,")
 
 
+def _short(value: Column, digits: int) -> Column:
+    """At most so many decimals, halves rounded away from zero, no trailing zeros and no thousands mark."""
+    # Adding zero turns a negative zero into zero.
+    text = F.format_number(F.round(value, digits) + F.lit(0.0), digits)
+    return F.translate(F.regexp_replace(text, r"\.?0+$", ""), ".,", ",")
+
+
 def format_display(value: Column) -> Column:
-    """'1.234,5' from 1,000 up (trailing ',0' dropped); below, up to two decimals without trailing zeros."""
-    large = F.regexp_replace(_spanish(F.format_number(value, 1)), r",0$", "")
-    small = F.translate(F.regexp_replace(F.format_number(value, 2), r"\.?0+$", ""), ".", ",")
-    return F.when(value.isNull(), F.lit(None).cast("string")).when(F.abs(value) >= 1000, large).otherwise(small)
+    """'1.234,0' from 1,000 up, with one decimal always; below, up to two decimals without trailing zeros."""
+    large = _spanish(F.format_number(F.round(value, 1), 1))
+    return F.when(F.abs(value) >= 1000, large).otherwise(_short(value, 2))
 
 
 def format_compact(value: Column) -> Column:
-    """'1,2 M' from a million, '12,3 mil' from a thousand, else the display text."""
+    """'1,2 M' from a million, '12,3 mil' from a thousand, else the number; one decimal at most."""
     return (
-        F.when(F.abs(value) >= 1_000_000, F.concat(_spanish(F.format_number(value / 1_000_000, 1)), F.lit(" M")))
-        .when(F.abs(value) >= 1000, F.concat(_spanish(F.format_number(value / 1000, 1)), F.lit(" mil")))
-        .otherwise(format_display(value))
+        F.when(F.abs(value) >= 1_000_000, F.concat(_short(value / 1_000_000, 1), F.lit(" M")))
+        .when(F.abs(value) >= 1000, F.concat(_short(value / 1000, 1), F.lit(" mil")))
+        .otherwise(_short(value, 1))
     )
 
 
@@ -48,17 +54,20 @@ def unit_label(unit: Column) -> Column:
     return F.coalesce(F.try_element_at(m, F.lower(F.trim(unit))), unit)
 
 
+def _sql_short(expr: str, digits: int) -> str:
+    text = f"CAST(round(CAST({expr} AS DECIMAL(38, 10)), {digits}) AS DECIMAL(38, {digits}))::VARCHAR"
+    return f"replace(regexp_replace({text}, '\\.?0+$', ''), '.', ',')"
+
+
 def sql_format_display(expr: str) -> str:
-    large = f"regexp_replace(translate(format('{{:,.1f}}', {expr}), ',.', '.,'), ',0$', '')"
-    small = f"translate(regexp_replace(format('{{:.2f}}', {expr}), '\\.?0+$', ''), '.', ',')"
-    return f"(CASE WHEN {expr} IS NULL THEN NULL WHEN abs({expr}) >= 1000 THEN {large} ELSE {small} END)"
+    large = f"translate(format('{{:,.1f}}', CAST(round(CAST({expr} AS DECIMAL(38, 10)), 1) AS DOUBLE)), ',.', '.,')"
+    return f"(CASE WHEN abs({expr}) >= 1000 THEN {large} ELSE {_sql_short(expr, 2)} END)"
 
 
 def sql_format_compact(expr: str) -> str:
     return (
-        f"(CASE WHEN abs({expr}) >= 1000000 THEN translate(format('{{:,.1f}}', {expr} / 1000000), ',.', '.,') || ' M' "
-        f"WHEN abs({expr}) >= 1000 THEN translate(format('{{:,.1f}}', {expr} / 1000), ',.', '.,') || ' mil' "
-        f"ELSE {sql_format_display(expr)} END)"
+        f"(CASE WHEN abs({expr}) >= 1000000 THEN {_sql_short(f'{expr} / 1000000', 1)} || ' M' "
+        f"WHEN abs({expr}) >= 1000 THEN {_sql_short(f'{expr} / 1000', 1)} || ' mil' ELSE {_sql_short(expr, 1)} END)"
     )
 
 

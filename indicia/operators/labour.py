@@ -44,11 +44,10 @@ def labour_market_alerts(gold: DataFrame, fall_percent: float = FALL_PERCENT) ->
 def city_population(indicator_rows: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
     """(city, year, population): the highest total of both sexes and all birthplaces."""
 
-    def total(column: str) -> Column:
-        text = F.lower(F.trim(column))
-        return text.isNull() | text.isin("", "total")
-
-    rows = indicator_rows.where(blank_to_null("indicadores").isNull() & total("sexo") & total("pais_de_nacimiento")).select(
+    sexes, birthplaces = F.lower(F.trim("sexo")), F.lower(F.trim("pais_de_nacimiento"))
+    # Only population tables have a column for the sex, so figures of other tables don't pass for inhabitants.
+    whole = (sexes == "total") & (birthplaces.isNull() | birthplaces.isin("", "total"))
+    rows = indicator_rows.where(blank_to_null("indicadores").isNull() & whole).select(
         city_by_code(municipality_code("municipios"), cities).alias("city"), F.year(normalize_period("periodo")[0]).alias("year"),
         parse_locale_number("total").alias("population"))
     return rows.dropna().groupBy("city", "year").agg(F.max("population").alias("population"))

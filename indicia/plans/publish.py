@@ -29,10 +29,10 @@ from indicia.operators.mobility import observations_accidents
 from indicia.operators.national import gold_with_national, silver_national_tables
 from indicia.operators.semantic import semantic_observations, serving_indicators
 from indicia.operators.silver import silver_accidents, silver_employment
-from indicia.plans.tables import append_rows, complete_versions, current_path, folder_of, write_version
+from indicia.plans.tables import append_rows, complete_versions, current_path, folder_of, input_state, write_version
 from indicia.session import work_path
 from indicia.sources.landed import bronze_inventory
-from indicia.sources.tables import read_table
+from indicia.sources.tables import read_table, table_path
 
 
 def published_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -157,5 +157,10 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_dir: str, steps: lis
     return reduce(DataFrame.unionByName, report)
 
 
+REFRESH_INPUTS = ("landed_files", "employment_rows", "income_rows", "indicator_table_rows", "accident_records")
+
+
 def monthly_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return monthly_refresh(spark, data_dir, work_path(spark, "refresh", folder_of(data_dir)))
+    """Refresh the tables from the inputs as they are now. A run that failed goes on; changed inputs start a new run."""
+    state = input_state(spark, [table_path(data_dir, name) for name in REFRESH_INPUTS])
+    return monthly_refresh(spark, data_dir, work_path(spark, "refresh", folder_of(data_dir), state))

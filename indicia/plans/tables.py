@@ -15,6 +15,7 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v"
 _VERSION_DIR = re.compile(r"^v(\d{8})(?:_([0-9a-f]+))?$")
@@ -25,6 +26,17 @@ def folder_of(data_dir: str) -> str:
     return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def input_state(spark: SparkSession, paths: list[str]) -> str:
+    """A name for the present state of the files below ``paths``: it changes when one is added, removed or written anew.
+
+    Spark lists the files, whatever their number, and reads none.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    each = F.xxhash64("path", "modificationTime", "length")
+    r = files.agg(F.count("*"), F.coalesce(F.bit_xor(each), F.lit(0)), F.coalesce(F.sum("length"), F.lit(0))).first()
+    return hashlib.sha256(str(tuple(r)).encode()).hexdigest()[:16]
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

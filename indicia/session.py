@@ -26,15 +26,13 @@ def build_session(master: str | None = None, app: str = "indicia", conf: dict[st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, read from the session.
+    """The cluster's shared folder, as ``spark.checkpoint.dir`` names it.
 
-    Jobs write checkpoints, streaming state and published tables below it, so
-    every executor sees them and they survive the loss of any one machine.
+    Jobs keep streaming state, published tables and what the next run compares
+    with below it. Spark itself checkpoints to a new folder below it in every
+    session, so that folder serves only where the setting is missing.
     """
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d.rstrip("/")
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if d:
         return d.rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")

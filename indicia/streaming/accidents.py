@@ -1,9 +1,8 @@
 """Monthly accident counts per city kept current as accident rows stream in.
 
 Files may land in any order. A row counts once, in the month of its accident,
-however late or often it arrives: each micro-batch keeps the rows that no
-earlier one held, counts them per city and month and adds the counts to a
-versioned table.
+however late or often it arrives: the state store drops rows that came before,
+and each micro-batch adds its counts per city and month to a versioned table.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from indicia.operators.mobility import MONTHLY_ACCIDENTS_SQL
 from indicia.operators.silver import accident_columns
 from indicia.plans.tables import write_version
-from indicia.streaming.common import first_seen, latest, run_dirs, table_stream, version_before
+from indicia.streaming.common import latest, new_rows, run_dirs, start, table_stream, version_before
 
 KEYS = ["city", "period"]
 
@@ -26,14 +25,12 @@ def monthly_counts(rows: DataFrame) -> DataFrame:
 
 def start_accident_counts(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = monthly_counts(first_seen(spark, batch, f"{table_dir}_seen", batch_id, "extracted_at"))
+        new = monthly_counts(batch)
         old = version_before(spark, table_dir, batch_id)
         both = new if old is None else old.unionByName(new)
         write_version(spark, both.groupBy(*KEYS).agg(F.sum("accidents").alias("accidents")), table_dir, version=batch_id + 1)
 
-    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start(new_rows(rows), write, checkpoint, available_now)
 
 
 def accident_counts_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from indicia.operators.bikes import DAILY_BIKE_USAGE_SQL, EPOCH_MS_THRESHOLD, FEED_SEPARATOR, NUMERIC_PATTERN, TEXT_TIME_FORMAT
 from indicia.plans.tables import write_version
-from indicia.streaming.common import first_seen, latest, run_dirs, table_stream, version_before
+from indicia.streaming.common import latest, new_rows, run_dirs, start, table_stream, version_before
 
 
 def _partials(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,16 +69,16 @@ def daily_from_state(stats: DataFrame, sums: DataFrame) -> DataFrame:
 
 def start_bike_usage(spark: SparkSession, rows: DataFrame, table_dir: str, checkpoint: str, available_now: bool = True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        stats, sums = _partials(first_seen(spark, batch, f"{table_dir}/seen", batch_id, "extraido_en"))
+        batch = batch.persist()  # both tables read it
+        stats, sums = _partials(batch)
         st = _merge_stats(version_before(spark, f"{table_dir}/stats", batch_id), stats)
         su = _merge_sums(version_before(spark, f"{table_dir}/sums", batch_id), sums)
         st = write_version(spark, st, f"{table_dir}/stats", version=batch_id + 1)
         su = write_version(spark, su, f"{table_dir}/sums", version=batch_id + 1)
         write_version(spark, daily_from_state(st, su), f"{table_dir}/daily", version=batch_id + 1)
+        batch.unpersist()
 
-    w = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+    return start(new_rows(rows), write, checkpoint, available_now)
 
 
 def bike_usage_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:

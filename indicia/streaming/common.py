@@ -10,22 +10,24 @@ keeps it, so a restart never double counts and nothing is rewritten.
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from indicia.plans.tables import complete_versions, version_path, write_version
 from indicia.session import work_path
+from indicia.sources.tables import table_path
+
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A raw table folder read as a stream; each new Parquet file of the table is new input."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files:
-        r = r.option("maxFilesPerTrigger", max_files)
-    return r.parquet(data_dir)
+    """A raw table, one Parquet file or a folder of them, read as a stream; each new file is new input."""
+    path = table_path(data_dir, name)
+    # The pattern matches this path alone. Spark refuses a single file as a stream's plain path.
+    return folder_stream(spark, path.replace(".parquet", "[.]parquet"), spark.read.parquet(path).schema, max_files)
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files: int | None = None) -> DataFrame:
@@ -53,20 +55,26 @@ def latest(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return spark.read.parquet(version_path(spark, table_dir, v[-1])) if v else None
 
 
-def first_seen(spark: SparkSession, batch: DataFrame, seen_dir: str, batch_id: int, time_col: str) -> DataFrame:
-    """The batch's distinct rows that no earlier micro-batch held, whatever order they arrive in.
+def new_rows(rows: DataFrame) -> DataFrame:
+    """The stream's rows that it has not had before, whatever order they arrive in.
+
+    The state store keeps a 128-bit hash of every row, dealt out over the
+    executors and saved with the stream's checkpoint. A micro-batch looks up
+    its own rows' hashes only, so its work does not grow with earlier ones.
+    """
+    text = F.to_json(F.struct(*rows.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return rows.withColumn("_row", F.unhex(F.md5(text))).dropDuplicates(["_row"]).drop("_row")
+
+
+def start(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool, every: str = "1 minute") -> StreamingQuery:
+    """Run ``write`` on every micro-batch, on all that is available and then stop, or forever.
 
-    Each micro-batch stores its new rows' hashes by month of ``time_col``, so a
-    row is looked up among the hashes of its own month only.
+    New checkpoints keep their state in RocksDB, which spills to disk; a
+    restarted stream keeps the store that it began with.
     """
-    month = F.coalesce(F.date_format(time_col, "yyyy-MM"), F.lit("none"))
-    rows = batch.distinct().withColumn("_month", month).withColumn("_row", F.md5(F.to_json(F.struct(*batch.columns))))
-    earlier = [version_path(spark, seen_dir, v) for v in complete_versions(spark, seen_dir) if v <= batch_id]
-    if earlier:
-        known = reduce(DataFrame.unionByName, [spark.read.parquet(p) for p in earlier])
-        rows = rows.join(known, ["_month", "_row"], "left_anti")
-    write_version(spark, rows.select("_row", "_month").repartition("_month"), seen_dir, partition_by=["_month"], version=batch_id + 1)
-    return rows.drop("_month", "_row")
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    w = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)).start()
 
 
 def run_dirs(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:

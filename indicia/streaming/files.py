@@ -1,25 +1,29 @@
 """Periodic ingest of newly landed files into the raw table.
 
 A landing is ingested unless an earlier ingested landing of the same path has
-identical content (same SHA-256). Each micro-batch keeps the first landing per
-(path, hash) inside the batch, drops keys already ingested by earlier batches,
-and writes its rows into a new attempt folder under its own batch folder of
-the raw table. A replayed batch whose earlier attempt committed writes
-nothing; an attempt that never committed left only Spark's hidden temporary
-files. Batches read only earlier batch folders, so stops and restarts give
-the same rows, none twice, and nothing is overwritten.
+identical content (same SHA-256). The stream carries no contents: the state
+store remembers the (path, hash) pairs, and of each new pair the first landing
+goes on. Each micro-batch then copies the contents of these landings from its
+own input files into an attempt folder under its own batch folder of the raw
+table. A replayed batch whose earlier attempt committed writes nothing; an
+attempt that never committed left only Spark's hidden temporary files. So stops
+and restarts give the same rows, none twice, and nothing is overwritten.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from functools import reduce
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from indicia.plans.tables import committed
-from indicia.streaming.common import run_dirs, table_stream
+from indicia.streaming.common import run_dirs, start, table_stream
 
 BATCH_FOLDER = "batch"
 
@@ -41,23 +45,29 @@ def _read(spark: SparkSession, attempts: list[str]) -> DataFrame | None:
     return reduce(DataFrame.unionByName, [spark.read.parquet(a) for a in attempts]) if attempts else None
 
 
-def start_file_ingest(spark: SparkSession, landings: DataFrame, raw_dir: str, checkpoint: str, available_now: bool = True):
+def _first_landing(key: tuple, landings: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Of a (path, hash) that is new, the first landing; nothing if it was ingested before."""
+    if not state.exists:
+        state.update((True,))
+        yield pd.concat(landings).sort_values(["landed_at", "file_id"])[:1][["file_id", "input_file"]]
+
+
+def start_file_ingest(spark: SparkSession, landings: DataFrame, raw_dir: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    hashed = landings.select("path", F.sha2("content", 256).alias("sha256"), "landed_at", "file_id", F.col("_metadata.file_path").alias("input_file"))
+    chosen = hashed.groupBy("path", "sha256").applyInPandasWithState(
+        _first_landing, "file_id long, input_file string", "ingested boolean", "append", GroupStateTimeout.NoTimeout)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempts = _attempts(spark, raw_dir)
-        if batch_id in attempts:
+        if batch_id in _attempts(spark, raw_dir):
             return
-        hashed = batch.select("*", F.sha2(F.col("content"), 256).alias("sha256"))
-        # Only ids travel through the choice; the contents are filtered where they lie.
-        first = hashed.groupBy("path", "sha256").agg(F.min(F.struct("landed_at", "file_id")).alias("first"))
-        done = _read(spark, [path for b, path in attempts.items() if b < batch_id])
-        if done is not None:
-            first = first.join(done.select("path", "sha256").distinct(), ["path", "sha256"], "left_anti")
-        new = hashed.join(first.select("path", "sha256", "first.file_id"), ["path", "sha256", "file_id"], "left_semi")
-        new.write.mode("errorifexists").parquet(f"{raw_dir}/{BATCH_FOLDER}={batch_id}/attempt={uuid.uuid4().hex[:12]}")
-
-    w = landings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 minutes")
-    return w.start()
+        ids = batch.persist()
+        inputs = [r.input_file for r in ids.select("input_file").distinct().collect()]
+        if inputs:  # the files of this micro-batch
+            rows = spark.read.schema(landings.schema).parquet(*inputs).withColumn("sha256", F.sha2("content", 256))
+            rows.join(ids, "file_id", "left_semi").write.mode("errorifexists").parquet(f"{raw_dir}/{BATCH_FOLDER}={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        ids.unpersist()
+
+    return start(chosen, write, checkpoint, available_now, "10 minutes")
 
 
 def ingested_files(spark: SparkSession, raw_dir: str) -> DataFrame:

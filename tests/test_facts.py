@@ -102,7 +102,8 @@ def test_rate_uses_the_same_year_only(spark):
     gold = spark.createDataFrame([("Madrid", "unemployed_registered", dt.date(2022, 5, 1), 50.0), ("Madrid", "unemployed_registered", dt.date(2023, 5, 1), 50.0)],
                                  "city string, variable string, date date, value double")
     people = [("28079 Madrid", None, " total ", None, "2022", "1.000"), ("28079 Madrid", " ", "Total", "Total", "2022", "2.000"),
-              ("28079 Madrid", None, "Mujeres", None, "2022", "9.000"), ("28079 Madrid", "Paro", None, None, "2023", "9.000")]
+              ("28079 Madrid", None, "Mujeres", None, "2022", "9.000"), ("28079 Madrid", "Paro", "Total", None, "2023", "9.000"),
+              ("28079 Madrid", None, None, None, "2022", "5.000")]  # the last is a rent index
     raw = spark.createDataFrame(people, "municipios string, indicadores string, sexo string, pais_de_nacimiento string, periodo string, total string")
     assert tuples(labour.unemployment_per_thousand(gold, labour.city_population(raw)), "date", "per_thousand") == [(dt.date(2022, 5, 1), 25.0)]
 

@@ -66,7 +66,7 @@ def test_codes(spark):
 
 def test_cities(spark):
     raw = ["08019 Barcelona", "8019", "MADRID", "Málaga", "Sevilla ", "01302", "Fuentenueva", "Valencia/València", None]
-    assert one_col(spark, raw, city_from_municipio) == ["Barcelona", "Barcelona", "Madrid", "Malaga", "Sevilla", "", "", "", ""]
+    assert one_col(spark, raw, city_from_municipio) == ["Barcelona", "Barcelona", "Madrid", "Malaga", "Sevilla", "", "", "Valencia", ""]
     assert one_col(spark, raw, resolve_city) == ["Barcelona", "Barcelona", "Madrid", "Malaga", "Sevilla", "", "", "Valencia", ""]
 
 
@@ -79,9 +79,11 @@ def test_fold_and_clean(spark):
 
 def test_labels(spark):
     assert one_col(spark, [9, 8, 5, 4, None], quality_label, "int") == ["alta", "alta", "media", "baja", "media"]
-    assert one_col(spark, [1234.5, 1234.0, 12.5, 12.0, 0.25, 1234567.0], format_display, "double") == [
-        "1.234,5", "1.234", "12,5", "12", "0,25", "1.234.567"]
-    assert one_col(spark, [1234567.0, 12345.0, 999.5], format_compact, "double") == ["1,2 M", "12,3 mil", "999,5"]
+    numbers = [1234.0, 1234.5, 12.50, 7.0, 2000000.0, 1250.0, 1234567.0, 0.125, -1250.05, 999.999, -0.001, None]
+    assert one_col(spark, numbers, format_display, "double") == [
+        "1.234,0", "1.234,5", "12,5", "7", "2.000.000,0", "1.250,0", "1.234.567,0", "0,13", "-1.250,1", "1000", "0", None]
+    assert one_col(spark, numbers, format_compact, "double") == [
+        "1,2 mil", "1,2 mil", "12,5", "7", "2 M", "1,3 mil", "1,2 M", "0,1", "-1,3 mil", "1000", "0", None]
 
 
 @pytest.mark.parametrize("delta,label", [(0.02, "sube"), (-0.02, "baja"), (0.005, "estable"), (0.0, "estable")])
