@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from indicia.plans.tables import folder_of, read_current, write_version
 from indicia.session import work_path
-from indicia.sources.landed import changed_file_detection
+from indicia.sources.landed import changed_file_detection, staged_lines
 from indicia.sources.tables import read_table
 
 
@@ -67,6 +67,21 @@ def publish_changed_files(spark: SparkSession, files: DataFrame, out_dir: str) -
     return write_version(spark, counted, f"{out_dir}/report")
 
 
+def stage_files(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write the staging table as a new version; returns its records and, per file, the lines staged and skipped.
+
+    Skipped lines lie in a folder of their own within the table, with their text, so that they can be mended.
+    """
+    table = write_version(spark, staged_lines(files), f"{out_dir}/records", partition_by=["skipped"])
+    report = table.groupBy("file_id", "path").agg(F.count_if(~F.col("skipped")).alias("lines_staged"), F.count_if("skipped").alias("lines_skipped"))
+    return table.where("NOT skipped").drop("line", "skipped"), write_version(spark, report, f"{out_dir}/report")
+
+
+def stage_raw_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table of all landed CSV rows, just written."""
+    return stage_files(spark, read_table(spark, data_dir, "landed_files"), work_path(spark, "staging", folder_of(data_dir)))[0]
+
+
 def changed_file_detection_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the files that changed since the last run, and tell for every landing whether its file had changed."""
     files = read_table(spark, data_dir, "landed_files")

@@ -98,7 +98,8 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str, partition_
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
-    return spark.read.parquet(path)
+    # With the schema given, an empty table can be read too, and partition columns keep their types.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def append_rows(spark: SparkSession, df: DataFrame, table_dir: str) -> None:

@@ -29,8 +29,12 @@ DELIMITERS = (";", ",", "|", "\t")
 INVENTORY_COLUMNS = 80
 UTF8_BOM = "\ufeff"
 
-# Splits on a delimiter only where an even number of quotes follows (outside quoted fields).
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a delimiter outside quotes; this code point is reserved for such internal use and no text holds it.
+_FIELD_END = "\ufdd0"
+
+# Lines of a larger file are dealt out in chunks of CHUNK_LINES, so that one file does not keep one task busy.
+LARGE_FILE_BYTES = 32 << 20
+CHUNK_LINES = 50_000
 
 
 def decoded_text(content: Column) -> Column:
@@ -77,11 +81,14 @@ def sniff_delimiter(header: Column) -> Column:
 
 
 def split_fields(line: Column, delimiter: Column) -> Column:
-    """Fields of one CSV line with quotes removed and doubled quotes unescaped."""
-    pattern = F.concat(F.when(delimiter == "|", F.lit(r"\|")).otherwise(delimiter), F.lit(_OUTSIDE_QUOTES))
-    raw = F.split(line, pattern)
+    """Fields of one CSV line with quotes removed and doubled quotes unescaped.
+
+    Cut at the quotes, a line's parts lie outside and inside of quotes in
+    turn. Delimiters in the outer parts end a field.
+    """
+    parts = F.transform(F.split(line, '"'), lambda part, k: F.when(k % 2 == 0, F.replace(part, delimiter, F.lit(_FIELD_END))).otherwise(part))
     return F.transform(
-        raw,
+        F.split(F.array_join(parts, '"'), _FIELD_END),
         lambda f: F.when(f.rlike(r'^\s*".*"\s*$'), F.replace(F.regexp_extract(f, r'^\s*"(.*)"\s*$', 1), F.lit('""'), F.lit('"'))).otherwise(f),
     )
 
@@ -111,7 +118,7 @@ def csv_files(files: DataFrame) -> DataFrame:
     """One row per landed CSV: lines, header position, raw header fields, names and delimiter."""
     text = decoded_text(F.col("content"))
     d = files.filter(is_csv(F.col("path"))).select(
-        "file_id", "path", "source", "landed_at", split_lines(text).alias("lines"),
+        "file_id", "path", "source", "landed_at", (F.length("content") >= LARGE_FILE_BYTES).alias("large"), split_lines(text).alias("lines"),
     )
     d = d.select("*", header_index(F.col("lines")).alias("h"))
     d = d.select("*", F.get(F.col("lines"), F.col("h")).alias("header"))
@@ -165,14 +172,18 @@ def normalize_headers(files: DataFrame) -> DataFrame:
 
 
 def csv_data_lines(c: DataFrame) -> DataFrame:
-    """(file, 1-based data line number, line) for the non-empty lines after the header."""
-    body = c.select(
-        "*", F.filter(F.slice("lines", F.col("h") + 2, 1 << 30), lambda l: l != "").alias("body")
-    )
-    return body.select(
-        *[x for x in c.columns if x != "lines"],
-        F.posexplode("body").alias("i", "line"),
-    ).withColumn("row_number", (F.col("i") + 1).cast("long"))
+    """(file, 1-based data line number, line) for the non-empty lines after the header.
+
+    The lines of large files go to other tasks in chunks; those of other files stay where they are read.
+    """
+    kept = [x for x in c.columns if x not in ("lines", "large")]
+    body = c.select(*kept, "large", F.filter(F.slice("lines", F.col("h") + 2, 1 << 30), lambda l: l != "").alias("body"))
+    small = body.where(~F.col("large")).select(*kept, F.lit(0).alias("first"), "body")
+    starts = F.when(F.size("body") > 0, F.sequence(F.lit(0), F.size("body") - 1, F.lit(CHUNK_LINES)))
+    chunks = body.where("large").select(*kept, "body", F.explode(starts).alias("first"))
+    large = chunks.select(*kept, "first", F.slice("body", F.col("first") + 1, CHUNK_LINES).alias("body")).repartition("file_id", "first")
+    lines = small.unionByName(large).select(*kept, "first", F.posexplode("body").alias("i", "line"))
+    return lines.withColumn("row_number", (F.col("first") + F.col("i") + 1).cast("long")).drop("first")
 
 
 def read_csv_mixed(files: DataFrame) -> DataFrame:
@@ -199,27 +210,28 @@ def balanced_quotes(line: Column) -> Column:
     return (_count(line, '"') % 2) == 0
 
 
-def stage_raw_records(files: DataFrame) -> DataFrame:
-    """Rows of the newest landing of each CSV path as JSON objects of all header columns, with provenance."""
+def staged_lines(files: DataFrame) -> DataFrame:
+    """Lines of the newest landing of each CSV path, with provenance.
+
+    record_json is an object of all header columns. A line whose quotes do not
+    balance is ``skipped``: it has no record, and its text stands in ``line``.
+    """
     newest = files.filter(is_csv(F.col("path"))).groupBy("path").agg(
         F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id")
     )
     chosen = files.join(newest, ["path", "file_id"], "left_semi")
-    lines = csv_data_lines(csv_files(chosen)).filter(balanced_quotes(F.col("line")))
+    lines = csv_data_lines(csv_files(chosen)).withColumn("skipped", ~balanced_quotes(F.col("line")))
     vals = split_fields(F.col("line"), F.col("delimiter"))
     record = F.to_json(
         F.map_from_arrays(F.col("names"), F.transform(F.sequence(F.lit(1), F.size("names")), lambda k: F.coalesce(F.get(vals, k - 1), F.lit("")))),
     )
-    return lines.select("file_id", "path", "source", "landed_at", "row_number", record.alias("record_json"))
+    return lines.select("file_id", "path", "source", "landed_at", "row_number", F.when(~F.col("skipped"), record).alias("record_json"),
+                        F.when(F.col("skipped"), F.col("line")).alias("line"), "skipped")
 
 
-def staging_load_report(files: DataFrame) -> DataFrame:
-    """Per staged file: lines kept and lines skipped because their quotes do not balance."""
-    lines = csv_data_lines(csv_files(files))
-    return lines.groupBy("file_id", "path").agg(
-        F.count_if(balanced_quotes(F.col("line"))).alias("lines_staged"),
-        F.count_if(~balanced_quotes(F.col("line"))).alias("lines_skipped"),
-    )
+def stage_raw_records(files: DataFrame) -> DataFrame:
+    """Rows of the newest landing of each CSV path as JSON objects of all header columns, with provenance."""
+    return staged_lines(files).where(~F.col("skipped")).drop("line", "skipped")
 
 
 SERIES_SCHEMA = "data ARRAY<STRUCT<COD: STRING, Nombre: STRING, Data: ARRAY<STRUCT<Fecha: STRING, Valor: DOUBLE>>>>"
@@ -289,17 +301,6 @@ def changed_file_detection(files: DataFrame) -> DataFrame:
     return h.select("file_id", "path", "sha256", status.alias("status"), "bytes")
 
 
-def publication_counts(changes: DataFrame) -> DataFrame:
-    """Files, uploaded (new or changed), skipped and bytes uploaded."""
-    up = F.col("status").isin("new", "changed")
-    return changes.agg(
-        F.count("*").alias("files"),
-        F.count_if(up).alias("uploaded"),
-        F.count_if(~up).alias("skipped"),
-        F.coalesce(F.sum(F.when(up, F.col("bytes"))), F.lit(0)).cast("long").alias("bytes_uploaded"),
-    )
-
-
 # Dataset families by keyword, first match wins; words are matched in the
 # folded path and header line of each landed municipal file. The last word of
 # the income and mobility lists only occurs in headers (income and bike files).
@@ -351,10 +352,6 @@ def read_csv_mixed_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv_mixed(_files(spark, data_dir))
 
 
-def stage_raw_records_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stage_raw_records(_files(spark, data_dir))
-
-
 def flatten_series_json_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_series_json(_files(spark, data_dir))
 
@@ -363,10 +360,6 @@ def profile_json_shapes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_json_shapes(_files(spark, data_dir))
 
 
-def changed_file_detection_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return changed_file_detection(_files(spark, data_dir))
-
-
 def classify_dataset_family_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_dataset_family(_files(spark, data_dir))
 
