@@ -16,9 +16,11 @@ from indicia.operators import (
     filters,
     gold,
     labour,
+    legacy,
     manifest,
     mobility,
     mobility_records,
+    municipal,
     national,
     prices,
     profile,
@@ -29,6 +31,7 @@ from indicia.operators import (
     values,
 )
 from indicia.plans import dashboard as dashboard_plan
+from indicia.plans import derived
 from indicia.plans import landed as landed_plan
 from indicia.plans import publish
 from indicia.sources import html, landed
@@ -42,7 +45,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def _collect_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
     for module in (silver, gold, national, semantic, mobility, dashboard, filters, analytics, bikes, catalog, manifest,
-                   values, profile, conversation, facts, prices, mobility_records, labour, quality, retrieval, landed, html, publish, landed_plan, dashboard_plan,
+                   values, profile, conversation, facts, prices, mobility_records, municipal, legacy, labour, quality, retrieval, landed, html, publish, landed_plan, dashboard_plan, derived,
                    accident_stream, bike_stream, file_stream):
         for name in dir(module):
             if name.endswith("_query") and not name.startswith("_"):

@@ -4,15 +4,13 @@ Each function takes DataFrames shaped like the staged files and returns a
 DataFrame:
 
 * ``facts_housing_sheets``: housing price spreadsheets as cell tables
-  ``(sheet, row, cells)``; the quarter comes from the sheet name, the value
+  ``(source_file, sheet, row_no, cells)``; the quarter comes from the sheet name, the value
   columns from the sheet width, and the province, written only on the first
   row of each block, is carried down with a forward-filling window.
 * ``silver_premises_census``: census editions with drifting column names
   unified into one schema.
 * ``staging_count_indicators`` and ``staging_lane_totals``: counts by year,
   district and category from the staging tables.
-* ``derive_legacy_indicators``: indicator rows in the twelve-column serving
-  schema derived from the staging tables.
 * ``flatten_dcat_xml`` and ``flatten_arcgis_catalog``: catalog files in RDF
   DCAT XML and in feature-collection JSON flattened into resource rows.
 """
@@ -21,13 +19,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from indicia.functions.codes import district_code, parse_flag
-from indicia.functions.numbers import parse_legacy_number, parse_locale_number
+from indicia.functions.numbers import parse_decimal_number, parse_legacy_number
 from indicia.functions.periods import first_year
-from indicia.functions.text import blank_to_null
+from indicia.functions.text import blank_to_null, clean_cell
+from indicia.sources.tables import read_table
 
 HOUSING_SHEET_PATTERN = r"^T([1-4])A((?:19|20)[0-9]{2})$"
 WIDE_SHEET_COLUMNS = 10
@@ -38,22 +37,21 @@ SKIPPED_MUNICIPALITY_WORDS = ("municipio", "total")
 
 def facts_housing_sheets(cells: DataFrame) -> DataFrame:
     """Housing price per m2 and appraisals per (quarter, province, municipality) from spreadsheet cell rows."""
-    m = F.regexp_extract("sheet", HOUSING_SHEET_PATTERN, 0)
-    quarter = F.regexp_extract("sheet", HOUSING_SHEET_PATTERN, 1)
-    year = F.regexp_extract("sheet", HOUSING_SHEET_PATTERN, 2)
-    width = F.max(F.size("cells")).over(Window.partitionBy("sheet"))
+    name = F.upper(F.trim("sheet"))
+    m, quarter, year = (F.regexp_extract(name, HOUSING_SHEET_PATTERN, i) for i in range(3))
+    width = F.max(F.size("cells")).over(Window.partitionBy("source_file", "sheet"))
     province_cell = blank_to_null(F.trim(F.get(F.col("cells"), 1)))
     rows = cells.filter(m != "").select(
-        "sheet", "row", "cells", width.alias("width"), province_cell.alias("province_cell"),
+        "source_file", "sheet", "row_no", "cells", width.alias("width"), province_cell.alias("province_cell"),
         F.concat(year, F.lit("-T"), quarter).alias("period"), year.cast("int").alias("year"), quarter.cast("int").alias("quarter"),
     )
-    fill = Window.partitionBy("sheet").orderBy("row").rowsBetween(Window.unboundedPreceding, 0)
+    fill = Window.partitionBy("source_file", "sheet").orderBy("row_no").rowsBetween(Window.unboundedPreceding, 0)
     wide = F.col("width") >= WIDE_SHEET_COLUMNS
     value = F.get(F.col("cells"), F.when(wide, F.lit(WIDE_VALUE_CELLS[0])).otherwise(F.lit(NARROW_VALUE_CELLS[0])))
     appraisals = F.get(F.col("cells"), F.when(wide, F.lit(WIDE_VALUE_CELLS[1])).otherwise(F.lit(NARROW_VALUE_CELLS[1])))
     municipality = blank_to_null(F.trim(F.get(F.col("cells"), 2)))
     filled = rows.select(
-        "sheet", "row", "period", "year", "quarter",
+        "source_file", "sheet", "row_no", "period", "year", "quarter",
         F.last("province_cell", ignorenulls=True).over(fill).alias("province"),
         municipality.alias("municipality"),
         parse_legacy_number(value).alias("price_m2_eur"),
@@ -66,35 +64,38 @@ def facts_housing_sheets(cells: DataFrame) -> DataFrame:
     )
 
 
-# Yes/no flag columns of the premises census (absent ones stay null).
-CENSUS_FLAGS = ("sn_carrer", "sn_mercat", "sn_galeria", "sn_eix", "sn_obert24h")
+# Yes/no flags of the premises census and the names that its editions give them (absent ones stay null).
+CENSUS_FLAGS = {
+    "sn_carrer": ("sn_carrer",), "sn_mercat": ("sn_mercat",), "sn_galeria": ("sn_galeria",), "sn_eix": ("sn_eix",),
+    "sn_obert24h": ("sn_obert24h",), "sn_ccomercial": ("sn_ccomercial", "sn_ccomerc"),
+}
 
 
-def _first_present(df: DataFrame, names) -> Column:
+def _first_present(df: DataFrame, *names: str) -> Column:
     cols = [blank_to_null(F.trim(F.col(n))) for n in names if n in df.columns]
     return F.coalesce(*cols) if cols else F.lit(None).cast("string")
 
 
-def silver_premises_census(editions: list[tuple[str, DataFrame]]) -> DataFrame:
-    """One schema for every census edition: (title, rows). Codes fixed-width, coordinates numeric,
-    yes/no flags three-valued, review date typed, year from the edition title; rows without any key dropped."""
+def silver_premises_census(editions: list[tuple[str | Column, DataFrame]]) -> DataFrame:
+    """One schema for all census editions: (title, rows), the title being a text or a column. Codes fixed-width,
+    coordinates numeric, yes/no flags three-valued, review date typed, year from the edition title; rows without any key dropped."""
     parts = []
     for title, df in editions:
-        flags = [parse_flag(F.col(f)).alias(f) if f in df.columns else F.lit(None).cast("boolean").alias(f) for f in CENSUS_FLAGS]
+        title = title if isinstance(title, Column) else F.lit(title)
         parts.append(df.select(
-            _first_present(df, ("id_global", "id_bcn")).alias("premise_id"),
-            _first_present(df, ("nom_sector_activitat", "n_sector")).alias("sector"),
-            _first_present(df, ("nom_districte", "n_distri")).alias("district"),
-            district_code(_first_present(df, ("codi_districte",))).alias("district_code"),
-            parse_locale_number(_first_present(df, ("latitud",))).alias("latitude"),
-            parse_locale_number(_first_present(df, ("longitud",))).alias("longitude"),
-            *flags,
-            F.coalesce(F.try_to_date(F.substring(_first_present(df, ("data_revisio", "data")), 1, 10), "yyyy-MM-dd")).alias("review_date"),
-            first_year(F.lit(title)).alias("edition_year"),
-            F.lit(title).alias("edition"),
+            _first_present(df, "id_global", "id_bcn_2019", "id_bcn", "id_bcn_2016").alias("premise_id"),
+            clean_cell(_first_present(df, "nom_sector_activitat", "n_sector")).alias("sector"),
+            clean_cell(_first_present(df, "nom_districte", "n_distri")).alias("district"),
+            district_code(_first_present(df, "codi_districte")).alias("district_code"),
+            parse_decimal_number(_first_present(df, "latitud", "latitud_1")).alias("latitude"),
+            parse_decimal_number(_first_present(df, "longitud", "longitud_1")).alias("longitude"),
+            *[parse_flag(_first_present(df, *names)).alias(flag) for flag, names in CENSUS_FLAGS.items()],
+            F.try_to_date(F.substring(_first_present(df, "data_revisio", "data"), 1, 10), "yyyy-MM-dd").alias("review_date"),
+            first_year(title).cast("int").alias("edition_year"),
+            title.alias("edition"),
         ))
-    out = reduce(DataFrame.unionByName, parts)
-    return out.dropna(how="all", subset=["premise_id", "sector", "district", "district_code"])
+    out = reduce(DataFrame.unionByName, parts).withColumn("district_code", blank_to_null("district_code"))
+    return out.dropna(how="all", subset=["premise_id", "sector", "district", "district_code"]).distinct()
 
 
 def _count_rows(df: DataFrame, dataset: str, keys: list[str]) -> DataFrame:
@@ -108,86 +109,53 @@ def _count_rows(df: DataFrame, dataset: str, keys: list[str]) -> DataFrame:
     )
 
 
-def staging_count_indicators(premises: DataFrame, counters: DataFrame) -> DataFrame:
-    """Premises by (year, district, sector) and traffic counters by (year, district, type); null keys are groups."""
-    p = premises.select(F.year("review_date").alias("y"), F.coalesce("district", "district_code").alias("d"), F.col("sector").alias("c"))
-    c = counters.select("year", F.col("codi_districte").alias("d"), F.col("desc_tipus_aforament").alias("c"))
-    return _count_rows(p, "premises_census", ["y", "d", "c"]).unionByName(_count_rows(c, "traffic_counters", ["year", "d", "c"]))
+def staging_count_indicators(premises: DataFrame, counters: DataFrame, photos: DataFrame) -> DataFrame:
+    """Premises by (year, district, sector), traffic counters by (year, district, type) and photos by (year, district);
+    null keys are groups."""
+    p = premises.select(F.coalesce("edition_year", F.year("review_date")).alias("y"), F.coalesce("district", "district_code").alias("d"), F.col("sector").alias("c"))
+    c = counters.select(F.col("year").alias("y"), F.col("district_code").alias("d"), F.col("counter_type").alias("c"))
+    f = photos.select(F.col("issued_year").alias("y"), F.col("district_name").alias("d"))
+    return (_count_rows(p, "premises_census", ["y", "d", "c"]).unionByName(_count_rows(c, "traffic_counters", ["y", "d", "c"]))
+            .unionByName(_count_rows(f, "photo_archive", ["y", "d"])))
 
 
 def staging_lane_totals(counters: DataFrame) -> DataFrame:
     """Traffic lanes per year and district; a group whose lane counts are all missing gives 0."""
-    lanes = parse_locale_number(F.col("num_carrils"))
-    return counters.groupBy("year", F.col("codi_districte").alias("district")).agg(F.coalesce(F.sum(lanes), F.lit(0.0)).alias("lanes"))
-
-
-SERVING_COLUMNS = ("source", "dataset", "variable", "metric", "geo", "period", "value", "unit", "quality", "notes", "raw_file", "extracted_at")
-
-
-def _serving(df: DataFrame, **const) -> DataFrame:
-    cols = []
-    for c in SERVING_COLUMNS:
-        v = const.get(c)
-        cols.append((v if isinstance(v, Column) else (F.lit(v) if v is not None else F.col(c))).alias(c))
-    return df.select(*cols)
-
-
-def derive_legacy_indicators(housing: DataFrame, premises: DataFrame, counters: DataFrame, extracted_at: str) -> DataFrame:
-    """Serving rows derived from the staging tables: housing prices and appraisals per municipality and quarter
-    (every distinct value), premises per district and per district and sector, counters per district."""
-    place = ["province", "municipality", "period"]
-    prices = housing.select(*place, F.col("price_m2_eur").alias("value")).where("value IS NOT NULL").distinct()
-    appraisals = housing.select(*place, F.col("appraisals").alias("value")).where("value IS NOT NULL").distinct()
-    geo = F.concat_ws(", ", "municipality", "province")
-    price = _serving(prices,
-                     source="MITMA/MIVAU", dataset="precio_m2_vivienda", variable="Precio vivienda m2",
-                     metric="Valor tasado de vivienda total", geo=geo, period=F.col("period"), unit="EUR/m2", quality="alta",
-                     notes="Precio tasado de vivienda; serie trimestral municipal.", raw_file="housing_sheets", extracted_at=extracted_at)
-    appr = _serving(appraisals,
-                    source="MITMA/MIVAU", dataset="tasaciones_vivienda", variable="Tasaciones vivienda",
-                    metric="Numero de tasaciones de vivienda", geo=geo, period=F.col("period"), unit="tasaciones", quality="alta",
-                    notes="Numero de tasaciones de vivienda.", raw_file="housing_sheets", extracted_at=extracted_at)
-    p = premises.select(
-        F.coalesce("district", F.lit("No informado")).alias("district"), F.coalesce("sector", F.lit("No informado")).alias("sector"),
-        F.coalesce(F.date_format("review_date", "yyyy-MM"), F.lit(extracted_at[:7])).alias("period"),
-    )
-    g = p.groupingSets([["district", "period"], ["district", "sector", "period"]], "district", "sector", "period").agg(
-        F.count("*").cast("double").alias("value"), F.grouping("sector").alias("_by_district"))
-    premises_rows = _serving(
-        g, source="Ajuntament de Barcelona", dataset="censo_locales",
-        variable=F.when(F.col("_by_district") == 1, F.lit("Locales por distrito")).otherwise(F.lit("Locales por distrito y sector")),
-        metric=F.when(F.col("_by_district") == 1, F.lit("Numero de locales")).otherwise(F.concat(F.lit("Numero de locales | "), F.col("sector"))),
-        geo=F.col("district"), period=F.col("period"), unit="locales", quality="media",
-        notes="Conteo del censo de locales.", raw_file="premises_census", extracted_at=extracted_at,
-    )
-    c = counters.groupBy("year", F.coalesce("codi_districte", F.lit("No informado")).alias("district")).agg(F.count("*").cast("double").alias("value"))
-    counter_rows = _serving(c, source="Ajuntament de Barcelona", dataset="aforos", variable="Aforos de trafico",
-                            metric="Numero de puntos de aforo", geo=F.col("district"), period=F.col("year").cast("string"),
-                            unit="aforos", quality="media", notes="Conteo de puntos de aforo.", raw_file="traffic_counters",
-                            extracted_at=extracted_at)
-    return price.unionByName(appr).unionByName(premises_rows).unionByName(counter_rows)
+    return counters.groupBy("year", F.col("district_code").alias("district")).agg(F.coalesce(F.sum("lanes"), F.lit(0.0)).alias("lanes"))
 
 
-# RDF/DCAT catalogs: one <dcat:Dataset> element per row, read with Spark's XML reader.
+# RDF/DCAT catalogs: one <dcat:Dataset> element per row, read with Spark's XML reader. An address or format
+# stands in an element's text or in its rdf:resource attribute.
+_NAMED = "STRUCT<`_VALUE`: STRING, `_rdf:resource`: STRING>"
 DCAT_SCHEMA = (
     "`_rdf:about` STRING, `dct:title` STRING, `dct:identifier` STRING, `dct:modified` STRING, "
-    "`dcat:distribution` ARRAY<STRUCT<`dcat:Distribution`: STRUCT<`_rdf:about` STRING, `dcat:accessURL` STRING, "
-    "`dct:format` STRING, `dct:title` STRING, `dct:modified` STRING>>>"
+    f"`dcat:distribution` ARRAY<STRUCT<`dcat:Distribution`: STRUCT<`_rdf:about` STRING, `dcat:accessURL` {_NAMED}, "
+    f"`dcat:downloadURL` {_NAMED}, `dct:format` {_NAMED}, `dcat:mediaType` {_NAMED}, `dct:title` STRING, `dct:modified` STRING>>>"
 )
+DATASET_ELEMENT = r"(?s)<dcat:Dataset\b.*?</dcat:Dataset>"
+
 
+def flatten_dcat_xml(catalogs: DataFrame) -> DataFrame:
+    """(raw_file, xml) rows, each a whole catalog, to dataset x distribution rows.
 
-def flatten_dcat_xml(datasets_xml: DataFrame) -> DataFrame:
-    """(file, dataset xml) rows to dataset x distribution rows; the id falls back to rdf:about and a
-    distribution's date to its dataset's. A dataset without distributions keeps one row."""
-    d = datasets_xml.select("raw_file", F.from_xml("xml", DCAT_SCHEMA).alias("x"))
+    The id falls back to rdf:about and a distribution's date to its dataset's.
+    A dataset without distributions keeps one row. Of a file that breaks off,
+    the complete datasets are read.
+    """
+    each = catalogs.select("raw_file", F.explode(F.regexp_extract_all("xml", F.lit(DATASET_ELEMENT), 0)).alias("xml"))
+    d = each.select("raw_file", F.from_xml("xml", DCAT_SCHEMA).alias("x"))
     e = d.select("raw_file", "x", F.explode_outer("x.`dcat:distribution`").alias("dist"))
     dist = F.col("dist.`dcat:Distribution`")
+
+    def named(*elements: str) -> Column:
+        return F.coalesce(*[blank_to_null(F.trim(dist.getField(x).getField(part))) for x in elements for part in ("_rdf:resource", "_VALUE")])
+
     return e.select(
         "raw_file",
-        F.coalesce(blank_to_null(F.col("x.`dct:identifier`")), F.col("x.`_rdf:about`")).alias("dataset_id"),
+        F.coalesce(blank_to_null(F.trim("x.`dct:identifier`")), F.col("x.`_rdf:about`")).alias("dataset_id"),
         F.col("x.`dct:title`").alias("dataset_title"),
-        dist.getField("dcat:accessURL").alias("resource_url"),
-        F.lower(dist.getField("dct:format")).alias("resource_format"),
+        named("dcat:accessURL", "dcat:downloadURL").alias("resource_url"),
+        F.lower(named("dct:format", "dcat:mediaType")).alias("resource_format"),
         F.coalesce(dist.getField("dct:title"), F.col("x.`dct:title`")).alias("resource_name"),
         F.try_to_date(F.substring(F.coalesce(dist.getField("dct:modified"), F.col("x.`dct:modified`")), 1, 10), "yyyy-MM-dd").alias("modified_at"),
     )
@@ -240,3 +208,18 @@ def flatten_arcgis_catalog(collections: DataFrame, since_year: int = 0) -> DataF
     ).filter(F.col("resource_format").isNotNull())
     return services.unionByName(link_rows)
 
+
+def facts_housing_sheets_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts_housing_sheets(read_table(spark, data_dir, "housing_sheet_rows"))
+
+
+def _payloads(spark: SparkSession, data_dir: str, ending: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, "catalog_payloads").where(F.lower("path").endswith(ending)).select(F.col("path").alias("raw_file"), F.col("content").alias(name))
+
+
+def flatten_dcat_xml_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten_dcat_xml(_payloads(spark, data_dir, ".rdf", "xml"))
+
+
+def flatten_arcgis_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flatten_arcgis_catalog(_payloads(spark, data_dir, ".json", "json"))
