@@ -28,6 +28,7 @@ from indicia.functions.numbers import parse_locale_number
 from indicia.functions.periods import first_year, year_start
 from indicia.operators.gold import conform_gold, gold_union
 from indicia.sources.landed import normalize_name
+from indicia.operators.mobility_records import gold_mobility_records_query
 from indicia.sources.tables import read_table
 
 # Urban indicator label fragments (of the normalised label), in priority order:
@@ -217,9 +218,10 @@ def gold_national(silver: DataFrame) -> DataFrame:
 
 
 def gold_with_national(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold rows of the municipal sources and of the national tables."""
+    """The Gold rows of the municipal sources and of the national tables, and the number of mobility records of each file."""
     national = gold_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")))
-    return gold_union(spark, data_dir).unionByName(national)
+    gold = gold_union(spark, data_dir).unionByName(national)
+    return gold.unionByName(gold_mobility_records_query(spark, data_dir).select(gold.columns))
 
 
 def silver_national_tables_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ from indicia.functions.numbers import parse_locale_number
 from indicia.functions.periods import first_year
 from indicia.functions.text import capitalize, path_segment
 from indicia.operators.mobility import observations_accidents
+from indicia.operators.mobility_records import observations_bike_users_query
 from indicia.operators.national import gold_with_national, silver_national_tables
 from indicia.operators.silver import silver_accidents, silver_employment
 from indicia.sources.tables import read_table
@@ -168,8 +169,17 @@ def observations_from_accidents(counts: DataFrame, extracted_at: Column) -> Data
     ))
 
 
+def observations_from_bike_users(users: DataFrame, extracted_at: Column) -> DataFrame:
+    return conform_observations(users.select(
+        "layer", F.lit("silver_bike_users").alias("source_table"), "source", F.lit("municipal_mobility").alias("dataset"), "city",
+        F.lit("").alias("district"), F.lit("").alias("neighborhood"), F.col("city").alias("geo"), "period", "variable", "metric", "value",
+        "unit", "category", "granularity", "quality", "source_file", F.format_string("Usuarios de bicicleta publica en %s.", "city").alias("notes"),
+        extracted_at.alias("extracted_at"),
+    ))
+
+
 def semantic_observations(spark: SparkSession, data_dir: str, extracted_at: Column | None = None) -> DataFrame:
-    """All observations (duplicates kept): Gold relabelled plus Silver employment, income, national and accident rows.
+    """All observations (duplicates kept): Gold relabelled plus Silver employment, income, national, accident and bike user rows.
 
     ``extracted_at`` defaults to the newest extraction in the data, so that building again gives the same rows.
     """
@@ -181,6 +191,7 @@ def semantic_observations(spark: SparkSession, data_dir: str, extracted_at: Colu
         observations_from_income(read_table(spark, data_dir, "income_rows"), at),
         observations_from_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")), at),
         observations_from_accidents(observations_accidents(silver_accidents(read_table(spark, data_dir, "accident_records"))), at),
+        observations_from_bike_users(observations_bike_users_query(spark, data_dir), at),
     ]
     return reduce(DataFrame.unionByName, parts)
 

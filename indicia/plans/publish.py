@@ -13,7 +13,7 @@ import re
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from indicia.operators.gold import (
@@ -29,6 +29,7 @@ from indicia.operators.mobility import observations_accidents
 from indicia.operators.national import gold_with_national, silver_national_tables
 from indicia.operators.semantic import semantic_observations, serving_indicators
 from indicia.operators.silver import silver_accidents, silver_employment
+from indicia.plans.derived import derived_indicators
 from indicia.plans.tables import append_rows, complete_versions, current_path, folder_of, input_state, write_version
 from indicia.session import work_path
 from indicia.sources.landed import bronze_inventory
@@ -86,13 +87,13 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: s
     for name, df in tables.items():
         table = safe_table_name(name)
         gold = layer_of(name) == "gold" and "date" in df.columns
-        data = with_year_month(df) if gold else df
-        written = write_version(spark, data, f"{out_dir}/{table}", partition_by=["year"] if gold else None)
-        year = F.year("date") if "date" in written.columns else F.lit(None).cast("int")
-        reports.append(written.agg(
-            F.count("*").alias("rows"), F.min(year).cast("int").alias("first_year"), F.max(year).cast("int").alias("latest_year"),
-        ).select(F.lit(table).alias("table_name"), "rows", "first_year", "latest_year"))
-    report = reduce(DataFrame.unionByName, reports)
+        year = F.year("date") if "date" in df.columns else F.lit(None).cast("int")
+        # Counted while the rows are written.
+        seen = Observation()
+        data = (with_year_month(df) if gold else df).observe(seen, F.count(F.lit(1)).alias("rows"), F.min(year).alias("first_year"), F.max(year).alias("latest_year"))
+        write_version(spark, data, f"{out_dir}/{table}", partition_by=["year"] if gold else None)
+        reports.append((table, seen.get["rows"], seen.get["first_year"], seen.get["latest_year"]))
+    report = spark.createDataFrame(reports, "table_name string, rows long, first_year int, latest_year int")
     report = write_version(spark, report, f"{out_dir}/_report")
     append_rows(spark, report.withColumn("loaded_at", F.current_timestamp()), f"{out_dir}/_load_audit")
     return report
@@ -134,7 +135,8 @@ def refresh_steps() -> list[RefreshStep]:
         ("silver_national", lambda s, d, out: silver_national_tables(read_table(s, d, "indicator_table_rows"))),
         ("gold_indicators", lambda s, d, out: gold_indicators(s, d)),
         ("semantic_observations", lambda s, d, out: semantic_observations(s, d)),
-        ("serving_indicators", lambda s, d, out: serving_indicators(out("semantic_observations"))),
+        ("derived_indicators", lambda s, d, out: derived_indicators(s, d, out("semantic_observations").agg(F.max("extracted_at")).scalar())),
+        ("serving_indicators", lambda s, d, out: serving_indicators(out("semantic_observations")).unionByName(out("derived_indicators").distinct())),
     ]
 
 
@@ -157,7 +159,8 @@ def monthly_refresh(spark: SparkSession, data_dir: str, run_dir: str, steps: lis
     return reduce(DataFrame.unionByName, report)
 
 
-REFRESH_INPUTS = ("landed_files", "employment_rows", "income_rows", "indicator_table_rows", "accident_records")
+REFRESH_INPUTS = ("landed_files", "employment_rows", "income_rows", "indicator_table_rows", "accident_records",
+                  "bike_readings", "bike_user_rows", "housing_sheet_rows", "municipal_rows")
 
 
 def monthly_refresh_query(spark: SparkSession, data_dir: str) -> DataFrame:

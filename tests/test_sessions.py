@@ -5,6 +5,8 @@ import sys
 import tempfile
 from pathlib import Path
 
+from indicia.plans import publish
+
 RUN = """
 import sys
 from indicia.session import build_session
@@ -29,7 +31,7 @@ def test_a_new_session_goes_on_where_the_last_one_stopped(spark, sf001):
     data, shared = tempfile.mkdtemp(prefix="run-", dir="/tmp"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
     rows = spark.read.parquet(f"{sf001}/accident_records.parquet").where("municipio = '28079' AND fecha RLIKE '^[0-9]+/[0-9]+/202[0-9]'").where("fecha NOT LIKE '3%/%2/%'").distinct().limit(60).collect()
     schema = spark.read.parquet(f"{sf001}/accident_records.parquet").schema
-    for name in ("landed_files", "employment_rows", "income_rows", "indicator_table_rows"):
+    for name in set(publish.REFRESH_INPUTS) - {"accident_records"}:
         spark.range(1).write.parquet(f"{data}/{name}.parquet")
     table = f"{data}/accident_records.parquet"
     spark.createDataFrame(rows[:40], schema).coalesce(1).write.parquet(table)
