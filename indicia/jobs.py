@@ -17,6 +17,7 @@ from indicia.operators import (
     gold,
     labour,
     legacy,
+    living,
     manifest,
     mobility,
     mobility_records,
@@ -27,6 +28,7 @@ from indicia.operators import (
     quality,
     retrieval,
     semantic,
+    series,
     silver,
     values,
 )
@@ -45,7 +47,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def _collect_jobs() -> dict[str, Job]:
     jobs: dict[str, Job] = {}
     for module in (silver, gold, national, semantic, mobility, dashboard, filters, analytics, bikes, catalog, manifest,
-                   values, profile, conversation, facts, prices, mobility_records, municipal, legacy, labour, quality, retrieval, landed, html, publish, landed_plan, dashboard_plan, derived,
+                   values, profile, conversation, facts, prices, mobility_records, municipal, legacy, series, living, labour, quality, retrieval, landed, html, publish, landed_plan, dashboard_plan, derived,
                    accident_stream, bike_stream, file_stream):
         for name in dir(module):
             if name.endswith("_query") and not name.startswith("_"):

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from indicia.plans.tables import folder_of, read_current, write_version
+from indicia.session import work_path
 from indicia.sources.tables import read_table
 
 MANIFEST_COLUMNS = (
@@ -53,21 +55,52 @@ def manifest_summary(manifest: DataFrame) -> DataFrame:
     )
 
 
+ALERT_AFTER = 3
+
+
+def failing_downloads(attempts: DataFrame, alert_after: int = ALERT_AFTER) -> DataFrame:
+    """Resources whose last attempt failed: since when, how often in a row, and whether that calls for an alert.
+
+    Attempts that neither succeeded nor failed are ignored. Two aggregations
+    do without a window over a resource's attempts, however many it has.
+    """
+    status, key = F.upper(F.trim("status")), ["source", "resource_url"]
+    known = attempts.select(*key, F.struct("attempted_at", "entry_id").alias("at"), status.isin(*OK_STATUSES).alias("ok"), "error").where(status.isin(*OK_STATUSES, *ERROR_STATUSES))
+    ends = known.groupBy(*key).agg(F.max_by("ok", "at").alias("ends_ok"), F.max(F.when(F.col("ok"), F.col("at"))).alias("last_ok"))
+    failed = known.join(ends.where("NOT ends_ok"), key).where("last_ok IS NULL OR at > last_ok")
+    return failed.groupBy(*key).agg(
+        F.count("*").alias("failures"), F.min("at.attempted_at").alias("failing_since"), F.max("last_ok.attempted_at").alias("last_ok_at"),
+        F.max_by("error", "at").alias("last_error")).withColumn("alert", F.col("failures") >= alert_after)
+
+
 def write_manifest(spark: SparkSession, attempts: DataFrame, table_dir: str) -> DataFrame:
     """Upsert new attempts into the manifest table stored at ``table_dir`` (one Parquet folder per version).
 
     The new version is written beside the old one and becomes current only
     when complete, so a failed run leaves the previous manifest intact.
     """
-    from indicia.plans.tables import read_current, write_version
-
     current = read_current(spark, table_dir)
     merged = manifest_upsert(attempts, current)
     return write_version(spark, merged, table_dir)
 
 
+def refresh_manifest(spark: SparkSession, attempts: DataFrame, table_dir: str) -> DataFrame:
+    """Bring the manifest table up to date with the log of all attempts; a resource that the log no longer holds keeps its row.
+
+    Unlike with ``write_manifest``, attempts may come again in every run without being counted again.
+    """
+    merged, current = manifest_upsert(attempts), read_current(spark, table_dir)
+    if current is not None:
+        merged = merged.unionByName(current.join(merged, ["source", "resource_url"], "left_anti"))
+    return write_version(spark, merged, table_dir)
+
+
 def manifest_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return manifest_upsert(read_table(spark, data_dir, "download_manifest"))
+    return refresh_manifest(spark, read_table(spark, data_dir, "download_manifest"), work_path(spark, "download_manifest", folder_of(data_dir)))
+
+
+def failing_downloads_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failing_downloads(read_table(spark, data_dir, "download_manifest"))
 
 
 def manifest_summary_query(spark: SparkSession, data_dir: str) -> DataFrame:

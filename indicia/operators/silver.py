@@ -19,6 +19,7 @@ from indicia.functions.cities import TARGET_CITIES, Cities, city_by_code, city_f
 from indicia.functions.codes import has_digit, municipality_code, sql_municipality_code
 from indicia.functions.numbers import parse_locale_number, sql_locale_number
 from indicia.functions.periods import day_first_date, month_from_digits, sql_month_from_digits, ymd_date
+from indicia.sources.landed import landed_load_report
 from indicia.sources.tables import read_table
 
 # Folder of an employment file -> the measure it holds.
@@ -195,4 +196,6 @@ def silver_load_report(employment_raw: DataFrame, accident_raw: DataFrame) -> Da
 
 
 def silver_load_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_load_report(read_table(spark, data_dir, "employment_rows"), read_table(spark, data_dir, "accident_records"))
+    """The load report of the rows read and of the landed files themselves."""
+    rows = silver_load_report(read_table(spark, data_dir, "employment_rows"), read_table(spark, data_dir, "accident_records"))
+    return rows.unionByName(landed_load_report(read_table(spark, data_dir, "landed_files")))

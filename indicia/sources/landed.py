@@ -234,6 +234,46 @@ def stage_raw_records(files: DataFrame) -> DataFrame:
     return staged_lines(files).where(~F.col("skipped")).drop("line", "skipped")
 
 
+#: Kind of landed CSV: where its files lie and the columns (normalised) that its cleaning needs.
+FILE_KINDS = {
+    "employment": ("/sepe/", ("codigo_mes", "codigo_municipio", "municipio")),
+    "municipal_income": ("/municipal/", ("any", "nom_districte", "seccio_censal", "import_euros")),
+    "bike_usage": ("/municipal/", ("datetime", "bikesinusage")),
+}
+
+
+def landed_load_report(files: DataFrame, kinds: dict[str, tuple[str, tuple[str, ...]]] = FILE_KINDS) -> DataFrame:
+    """Per CSV path (newest landing): its kind, status, rows that can be loaded, and a note.
+
+    ``SKIPPED_SCHEMA`` names the columns that the header lacks; a file counts
+    as the kind of its folder that it lacks least of. ``ERROR`` is a file that
+    is no CSV text: it holds zero bytes, or its header's quotes don't balance.
+    ``EMPTY`` has no line behind the header. One bad file stops no other.
+    """
+    newest = files.groupBy("path").agg(F.max_by("file_id", F.struct("landed_at", "file_id")).alias("file_id"))
+    c = csv_files(files.join(newest, ["path", "file_id"], "left_semi"))
+
+    def fit(kind: str, folder: str, needed: tuple[str, ...]) -> Column:
+        missing = F.array_sort(F.array_except(F.array(*map(F.lit, needed)), "names"))
+        return F.when(F.instr("path", folder) > 0, F.struct(F.size(missing).alias("lacks"), F.lit(kind).alias("kind"), missing.alias("missing")))
+
+    fits = F.array_compact(F.array(*[fit(kind, *spec) for kind, spec in kinds.items()]))
+    body = F.filter(F.slice("lines", F.col("h") + 2, 1 << 30), lambda line: line != "")
+    zeros = F.exists("lines", lambda line: F.instr(line, "\0") > 0)
+    c = c.select("path", F.coalesce("header", F.lit("")).alias("header"), F.array_min(fits).alias("fit"), zeros.alias("zeros"),
+                 F.size(body).alias("read"), F.size(F.filter(body, balanced_quotes)).alias("kept"))
+    status = (
+        F.when(F.col("zeros") | ~balanced_quotes(F.col("header")), "ERROR").when(F.col("header") == "", "EMPTY")
+        .when(F.col("fit.lacks") > 0, "SKIPPED_SCHEMA").when(F.col("kept") == 0, "EMPTY").otherwise("OK"))
+    note = (
+        F.when(F.col("status") == "ERROR", "not readable as CSV text")
+        .when(F.col("status") == "SKIPPED_SCHEMA", F.concat(F.lit("missing columns: "), F.array_join("fit.missing", ", ")))
+        .otherwise(F.format_string("%d lines read", "read")))
+    return c.withColumn("status", status).select(
+        F.coalesce("fit.kind", F.lit("other")).alias("table_name"), F.col("path").alias("source_file"), "status",
+        F.when(F.col("status") == "OK", F.col("kept")).otherwise(0).cast("long").alias("rows_kept"), note.alias("note"))
+
+
 SERIES_SCHEMA = "data ARRAY<STRUCT<COD: STRING, Nombre: STRING, Data: ARRAY<STRUCT<Fecha: STRING, Valor: DOUBLE>>>>"
 
 
