@@ -10,6 +10,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 #: What a word costs a language that does not use the word's script.
 FOREIGN_SCRIPT = 30.0
+#: By how many nats random letters must explain a text better than every language for it to count as none.
+UNLIKELY = 30.0
 #: Words whose scores a worker process remembers; it then starts afresh.
 REMEMBERED_WORDS = 400_000
 
@@ -224,22 +227,38 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text
     return rows.mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, whose text has a language, however many others it is mixed with.
+def recognised_language(text: str, words: WordScores) -> str | None:
+    """The text's main language; ``und`` if it has no letters or its words are less likely in any language than random letters are.
 
-    A model without languages can tell none, so every text with letters stays.
+    Single unknown words don't suffice for that: the text must be unlikelier by UNLIKELY nats. None if the model has no languages.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = words.look_up(WORD.findall(text))
+    letters, languages = words.letters[at], words.model.languages
+    if not letters.any():
+        return UNDETERMINED
+    if not languages:
+        return None
+    path = best_labels(words.scores[at])
+    likelihood = words.scores[at, path].sum(dtype=np.float64) + letters.sum() * np.log(BUCKETS)
+    return UNDETERMINED if likelihood < -UNLIKELY else languages[int(np.bincount(path, letters).argmax())]
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The rows, with all their columns, whose text is in a recognisable language, however many others it is mixed with.
+
+    Rows without a label get the language found in ``lang_col``. Null texts,
+    texts without a letter and strings of random letters go. A model without
+    languages can tell none, so every text with letters stays as it is.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # BUCKETS x languages numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = shared.value.known
         for batch in batches:
-            texts = texts_of(batch, text_col)
-            if words.model.languages:
-                kept = [label_text(t, words)[0] != UNDETERMINED for t in texts]
-            else:
-                kept = [any(map(str.isalpha, t)) for t in texts]
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            found = pa.array([recognised_language(t, words) for t in texts_of(batch, text_col)], pa.string())
+            at = batch.schema.get_field_index(lang_col)
+            labelled = batch.set_column(at, batch.schema.field(at), pc.coalesce(batch.column(at), found.cast(batch.schema.field(at).type)))
+            yield labelled.filter(pc.fill_null(pc.not_equal(found, UNDETERMINED), True))
 
     return docs.mapInArrow(run, docs.schema)
 

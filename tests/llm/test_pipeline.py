@@ -28,9 +28,12 @@ def test_stages(spark, tmp_path):
 
 def test_language_stage_keeps_mixed_and_unlabelled_texts(spark, tmp_path):
     # Made-up texts, the last but two in equal parts of three languages.
-    parts = {"en": "the sea and the wind " * 9, "el": "η θάλασσα και ο άνεμος " * 9, "ru": "море и ветер над водой " * 9}
-    rows = [*((i, text, lang) for i, (lang, text) in enumerate(parts.items())), (3, "".join(parts.values()), None), (4, "12 !!", "en"), (5, None, None)]
+    parts = {"en": "the sea and the wind " * 900, "el": "η θάλασσα και ο άνεμος " * 900, "ru": "море и ветер над водой " * 900}
+    rows = [*((i, text, lang) for i, (lang, text) in enumerate(parts.items())), (3, "".join(parts.values()), None), (4, "12 !!", "en"), (5, None, None), (6, "ok", None)]
+    noise = (7, "Xkq9 zzvq wjjxb vvbqz xjxw kkqzj QWxz", None)
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     for labelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
-        kept = corpus_pipeline.identify_language(spark, labelled, str(tmp_path))
-        assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3]
+        learned = labelled is docs
+        kept = corpus_pipeline.identify_language(spark, labelled.union(spark.createDataFrame([noise], docs.schema)), str(tmp_path)).collect()
+        assert sorted(r.doc_id for r in kept) == [0, 1, 2, 3, 6] + [7] * (not learned)
+        assert {r.doc_id: r.lang in parts for r in kept} == dict.fromkeys([r.doc_id for r in kept], learned)
