@@ -20,18 +20,24 @@ SEQUENCE_TOKENS = 2048
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without a letter or a recognisable language go; mixed ones stay."""
+    """Documents without a letter or a recognisable language go; mixed ones stay, and those without a label get one.
+
+    A null text goes, and an empty table stays empty.
+    """
     return keep_identified(docs, learn(docs))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Passages that an earlier document holds go, and with them documents that hold nothing else."""
+    """Passages that an earlier document holds go, and with them documents that hold nothing else.
+
+    Of equal documents the first by id stays. ``n_chars``, if there is one, counts what is left.
+    """
     left = delete_repeated_lines(docs).where(r"text RLIKE '\\S'")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies stays."""
+    """One document of each group of near copies stays, the first by id; texts without words have no copies."""
     return drop_near_copies(docs)
 
 
