@@ -30,7 +30,7 @@ def test_language_stage_keeps_mixed_and_unlabelled_texts(spark, tmp_path):
     # Made-up texts, the last but two in equal parts of three languages.
     parts = {"en": "the sea and the wind " * 900, "el": "η θάλασσα και ο άνεμος " * 900, "ru": "море и ветер над водой " * 900}
     rows = [*((i, text, lang) for i, (lang, text) in enumerate(parts.items())), (3, "".join(parts.values()), None), (4, "12 !!", "en"), (5, None, None), (6, "ok", None)]
-    noise = (7, "Xkq9 zzvq wjjxb vvbqz xjxw kkqzj QWxz", None)
+    noise = (7, "Xkq9 zzvq wjjxb vvbqz xjxw kkqzj QWxz " * 9, None)
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     for labelled in (docs, docs.withColumn("lang", F.lit(None).cast("string"))):
         learned = labelled is docs
