@@ -1,14 +1,17 @@
 """SentencePiece ids of whole texts, and the way back.
 
-The SentencePiece library merges the pieces. A merge never joins two letters
-that stand side by side in no piece, so giant texts are cut there into chunks,
-which are encoded independently and put together in order.
+The SentencePiece library encodes ordinary texts. Giant ones are cut into
+chunks of equal size, wherever that falls. The chunks' matrices of best scores
+fix the pieces at their borders, and every chunk gives the ids of its own part
+of the best path (see ``piece_paths``).
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from indicia.llm.common import map_groups, renamed, schema_of, texts_of, tokenizer_file, written
+from indicia.llm.piece_paths import Chunk, borders, paths_of
 from indicia.llm.pieces import SPACE, PieceModel, load, spaced
 from indicia.sources.tables import read_table
 
@@ -54,17 +58,32 @@ def _encode_giants(giants: DataFrame, model: bytes, chunk_chars: int) -> DataFra
     """(row, ids) of the texts that are cut into chunks."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        reach = paths_of(model).longest
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"]):
-                for k, chunk in enumerate(chunks_of(spaced(text), chunk_chars, load(model))):
-                    yield pd.DataFrame({"row": [row], "chunk": [k], "part": [chunk]})
+            for row, text in zip(batch["row"], map(spaced, batch["text"])):
+                for k, at in enumerate(range(0, len(text), chunk_chars)):
+                    yield pd.DataFrame({"row": [row], "chunk": [k], "before": [text[max(0, at - reach) : at]], "part": [text[at : at + chunk_chars + reach]],
+                                        "size": [min(chunk_chars, len(text) - at)]})
+
+    def read(batch: pd.DataFrame) -> Iterator[Chunk]:
+        return (Chunk(*given, paths_of(model)) for given in zip(batch["before"], batch["part"], batch["size"]))
+
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch[["row", "chunk"]].assign(matrix=[pickle.dumps(c.matrix()) for c in read(batch)])
+
+    def border(text: pd.DataFrame) -> pd.DataFrame:
+        states = borders([pickle.loads(m) for m in text["matrix"]])
+        return text[["row", "chunk"]].assign(ends=[pickle.dumps(pair) for pair in pairwise(states)])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch[["row", "chunk"]].assign(ids=[chunk_ids(c, load(model)) for c in batch["part"]])
+            yield batch[["row", "chunk"]].assign(ids=[c.ids(*pickle.loads(ends)) for c, ends in zip(read(batch), batch["ends"])])
 
-    chunks = giants.mapInPandas(cut, "row long, chunk int, part string").repartition("row", "chunk")
-    encoded = chunks.mapInPandas(encode, "row long, chunk int, ids binary")
+    chunks = giants.mapInPandas(cut, "row long, chunk int, before string, part string, size int").repartition("row", "chunk")
+    chunks = written(chunks, "text-chunks")
+    ends = map_groups(chunks.mapInPandas(score, "row long, chunk int, matrix binary"), ["row"], ["chunk"], border, "row long, chunk int, ends binary")
+    encoded = chunks.join(ends, ["row", "chunk"]).mapInPandas(encode, "row long, chunk int, ids binary")
     return map_groups(encoded, ["row"], ["chunk"], lambda t: pd.DataFrame({"row": t["row"][:1], "ids": [b"".join(t["ids"])]}), "row long, ids binary")
 
 
@@ -72,9 +91,8 @@ def encode_pieces(docs: DataFrame, model: bytes, chunk_chars: int = CHUNK_CHARS,
                   text_col: str = "text") -> DataFrame:
     """Per row its id and ``ids``, those that the SentencePiece library gives without begin and end tokens.
 
-    Texts of ``chunk_chars`` characters or more are encoded in chunks; a word
-    that pieces could span throughout, such as one letter repeated, stays in
-    one chunk. A null or empty text gives an empty list; repeated rows and ids
+    Texts of ``chunk_chars`` characters or more are encoded in chunks of that
+    size, even within one endless word. A null or empty text gives an empty list; repeated rows and ids
     each give their own row; other columns are not read.
     """
     rows = renamed(docs, id=id_col, text=text_col)

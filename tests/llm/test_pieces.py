@@ -2,11 +2,14 @@
 
 import random
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import Row
 
 from indicia.llm.piece_codec import decode_pieces, encode_pieces
+from indicia.llm.piece_paths import Chunk, borders, paths_of, times
+from indicia.llm.pieces import spaced
 from indicia.llm.token_counts import count_tokens
 
 # Made-up texts: control strings, byte fallback, runs of spaces, a giant word, signs between letters.
@@ -40,3 +43,21 @@ def test_ids_equal_the_library_and_give_back_the_text(docs, piece_model, chunk):
     rows = decode_pieces(encode_pieces(docs, piece_model, chunk), piece_model).collect()
     got = sorted((r.doc_id, r.ids, r.text) for r in rows)
     assert got == sorted((r.doc_id, sp.encode(r.text or ""), (r.text or "").replace("▁", " ")) for r in docs.collect())
+
+
+@pytest.mark.parametrize("size", [1, 3, 17, 64])
+def test_chunks_of_any_size_give_the_library_s_ids(piece_model, size):
+    """Every chunk is scored by itself; the matrices may be multiplied in any order."""
+    paths = paths_of(piece_model)
+    for text in ["a" * 700, "ab" * 200, " " * 300 + "x", "漢字é🎉" * 30, *texts()[len(ODD) :: 3]]:
+        whole = spaced(text)
+        chunks = [Chunk(whole[max(0, a - 16) : a], whole[a : a + size + 16], min(size, len(whole) - a), paths) for a in range(0, len(whole), size)]
+        matrices = [c.matrix() for c in chunks]
+        if not text:
+            continue
+        ends = borders(matrices)
+        ids = b"".join(c.ids(a, b) for c, a, b in zip(chunks, ends, ends[1:]))
+        assert np.frombuffer(ids, "<i4").tolist() == paths.model.library.encode(text)
+        if len(matrices) > 2:
+            a, b, c = matrices[:3]
+            assert times(times(a, b), c) == times(a, times(b, c))
