@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from indicia.functions.text import blank_to_null
 from indicia.operators import municipal
 from indicia.operators.facts import derive_section_income_query
-from indicia.operators.prices import housing_price_trend_query
+from indicia.operators.legacy import facts_housing_sheets_query
 from indicia.operators.semantic import SERVING_COLUMNS, semantic_observations, serving_indicators
 from indicia.plans.tables import folder_of, read_current, write_version
 from indicia.session import work_path
@@ -34,11 +34,13 @@ def _premises(spark: SparkSession, data_dir: str) -> DataFrame:
 
 #: What the serving columns hold unless a derivation says otherwise, as SQL expressions.
 USUAL = {"source": "'Municipal Open Data'", "quality": "'media'", "notes": "'Derivado de tablas de detalle.'"}
+HOUSING = {"source": "'MITMA/MIVAU'", "geo": "concat_ws(', ', municipality, province)", "quality": "'alta'"}
 #: Dataset: the job that gives its detail rows, and SQL expressions for the serving columns that these lack.
 DERIVATIONS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], dict[str, str]]] = {
-    "precio_m2_vivienda": (housing_price_trend_query, {
-        "source": "'MITMA'", "variable": "'Precio vivienda m2'", "metric": "'Valor tasado de vivienda'", "geo": "concat_ws(', ', municipality, province)",
-        "period": "quarter", "value": "price_m2", "unit": "'EUR/m2'", "quality": "'alta'"}),
+    "precio_m2_vivienda": (facts_housing_sheets_query, HOUSING | {
+        "variable": "'Precio vivienda m2'", "metric": "'Valor tasado de vivienda total'", "value": "price_m2_eur", "unit": "'EUR/m2'"}),
+    "tasaciones_vivienda": (facts_housing_sheets_query, HOUSING | {
+        "variable": "'Tasaciones vivienda'", "metric": "'Numero de tasaciones de vivienda'", "value": "appraisals", "unit": "'tasaciones'"}),
     "renta_seccion_censal": (derive_section_income_query, {"metric": "'Renta disponible por seccion censal'", "quality": "quality"}),
     "censo_locales": (_premises, {
         "variable": "'Locales por distrito y sector'", "metric": "'Numero de locales | ' || sector", "geo": "district", "period": "edition_year", "unit": "'locales'"}),
@@ -53,16 +55,17 @@ DERIVATIONS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], dict[str,
 }
 
 
-def derived_indicators(spark: SparkSession, data_dir: str, extracted_at: Column) -> DataFrame:
-    """All derivations in the serving table's columns; rows without a value or a required text are left out."""
+def serving_rows(dataset: str, details: DataFrame, extracted_at: Column) -> DataFrame:
+    """A derivation's distinct rows in the serving table's columns; those without a value or a required text are left out."""
+    given = USUAL | {"dataset": f"'{dataset}'", "raw_file": f"'derived/{dataset}'"} | DERIVATIONS[dataset][1]
+    column = lambda c: extracted_at if c == "extracted_at" else F.expr(given.get(c, c))
+    rows = details.select(*[column(c).cast("double" if c == "value" else "string").alias(c) for c in SERVING_COLUMNS])
+    return rows.where(F.col("value").isNotNull() & reduce(Column.__and__, [blank_to_null(c).isNotNull() for c in REQUIRED])).distinct()
 
-    def conform(dataset: str, rows: DataFrame, given: dict[str, str]) -> DataFrame:
-        given = USUAL | {"dataset": f"'{dataset}'", "raw_file": f"'derived/{dataset}'"} | given
-        column = lambda c: extracted_at if c == "extracted_at" else F.expr(given.get(c, c))
-        return rows.select(*[column(c).cast("double" if c == "value" else "string").alias(c) for c in SERVING_COLUMNS])
 
-    rows = reduce(DataFrame.unionByName, [conform(name, job(spark, data_dir), given) for name, (job, given) in DERIVATIONS.items()])
-    return rows.where(F.col("value").isNotNull() & reduce(Column.__and__, [blank_to_null(c).isNotNull() for c in REQUIRED]))
+def derived_indicators(spark: SparkSession, data_dir: str, extracted_at: Column) -> DataFrame:
+    """The rows of all derivations."""
+    return reduce(DataFrame.unionByName, [serving_rows(name, job(spark, data_dir), extracted_at) for name, (job, _) in DERIVATIONS.items()])
 
 
 def replace_derived(spark: SparkSession, serving: DataFrame, derived: DataFrame, table_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -136,7 +136,7 @@ def refresh_steps() -> list[RefreshStep]:
         ("gold_indicators", lambda s, d, out: gold_indicators(s, d)),
         ("semantic_observations", lambda s, d, out: semantic_observations(s, d)),
         ("derived_indicators", lambda s, d, out: derived_indicators(s, d, out("semantic_observations").agg(F.max("extracted_at")).scalar())),
-        ("serving_indicators", lambda s, d, out: serving_indicators(out("semantic_observations")).unionByName(out("derived_indicators").distinct())),
+        ("serving_indicators", lambda s, d, out: serving_indicators(out("semantic_observations")).unionByName(out("derived_indicators"))),
     ]
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from indicia.operators import retrieval
 from indicia.operators.filters import filter_indicators, filter_observations
-from indicia.operators.legacy import derive_legacy_indicators
+from indicia.plans.derived import serving_rows
 from indicia.sources import landed
 
 SERVING = "source string, dataset string, variable string, metric string, geo string, period string, value double, unit string, quality string, notes string, raw_file string, extracted_at string"
@@ -48,7 +48,5 @@ def test_accented_filter_values_match(spark, city):
 def test_every_price_of_a_quarter_stays(spark):
     housing = spark.createDataFrame([("P", "M", "2024-07", 1000.0, 5.0), ("P", "M", "2024-07", 1100.0, 5.0)],
                                     "province string, municipality string, period string, price_m2_eur double, appraisals double")
-    premises = spark.createDataFrame([], "district string, sector string, review_date date")
-    counters = spark.createDataFrame([], "year int, codi_districte string")
-    rows = derive_legacy_indicators(housing, premises, counters, "2024-12-01").collect()
+    rows = [r for dataset in ("precio_m2_vivienda", "tasaciones_vivienda") for r in serving_rows(dataset, housing, F.lit("2024-12-01")).collect()]
     assert sorted((r.dataset, r.value) for r in rows) == [("precio_m2_vivienda", 1000.0), ("precio_m2_vivienda", 1100.0), ("tasaciones_vivienda", 5.0)]
