@@ -91,3 +91,12 @@ def test_trend_label(spark, delta, label):
     from indicia.operators.analytics import trend_label
 
     assert one_col(spark, [delta], trend_label, "double") == [label]
+
+
+def test_filter_on_a_city_folds_the_text_once(spark, capsys):
+    texts = spark.createDataFrame([("Madrid",), ("28079",), ("Málaga capital",), ("Otra",), (None,)], "municipio string")
+    found = texts.where(city_from_municipio("municipio") != "")
+    assert sorted(x.municipio for x in found.collect()) == ["28079", "Madrid", "Málaga capital"]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("translate(") == 1
