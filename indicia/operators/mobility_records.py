@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from indicia.functions.cities import city_of_path
 from indicia.functions.periods import first_year, year_start
+from indicia.functions.rows import row_marks
 from indicia.functions.text import blank_to_null
 from indicia.sources.tables import read_table
 
 
 def gold_mobility_records(tables: list[DataFrame]) -> DataFrame:
     """Distinct rows per source file over all tables, for files whose path names a city and a year."""
-    counts = reduce(DataFrame.unionByName, [t.distinct().groupBy("source_file").agg(F.count("*").alias("n")) for t in tables])
+    once = [t.select("source_file", *row_marks(t.columns)).distinct() for t in tables]
+    counts = reduce(DataFrame.unionByName, [t.groupBy("source_file").agg(F.count("*").alias("n")) for t in once])
     rows = counts.groupBy("source_file").agg(F.sum("n").cast("double").alias("value"))
     return rows.select(
         city_of_path("source_file").alias("city"), F.lit("").alias("district"), F.lit("mobility_resources_records").alias("variable"), "value",
