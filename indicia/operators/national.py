@@ -26,7 +26,7 @@ from indicia.functions.cities import TARGET_CITIES, Cities, city_by_code, city_b
 from indicia.functions.codes import municipality_code
 from indicia.functions.numbers import parse_locale_number
 from indicia.functions.periods import first_year, year_start
-from indicia.operators.gold import conform_gold, gold_union
+from indicia.operators.gold import Silver, conform_gold, gold_union
 from indicia.operators.mobility_records import gold_mobility_records_query
 from indicia.sources.landed import normalize_name
 from indicia.sources.tables import read_table
@@ -217,10 +217,10 @@ def gold_national(silver: DataFrame) -> DataFrame:
     ))
 
 
-def gold_with_national(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_with_national(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """The Gold rows of the municipal sources and of the national tables, and the number of mobility records of each file."""
-    national = gold_national(silver_national_tables(read_table(spark, data_dir, "indicator_table_rows")))
-    gold = gold_union(spark, data_dir).unionByName(national)
+    national = silver("silver_national") if silver else silver_national_tables(read_table(spark, data_dir, "indicator_table_rows"))
+    gold = gold_union(spark, data_dir, silver).unionByName(gold_national(national))
     return gold.unionByName(gold_mobility_records_query(spark, data_dir).select(gold.columns))
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from indicia.operators.gold import (
+    Silver,
     gold_catalog,
     gold_employment,
     gold_income_city,
@@ -108,10 +109,10 @@ def table_catalog_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_catalog(published_tables(spark, data_dir))
 
 
-def gold_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_indicators(spark: SparkSession, data_dir: str, silver: Silver | None = None) -> DataFrame:
     """The Gold indicators table: national, employment, income, inequality and accident rows,
     conformed, deduplicated and sorted by city, variable, date and district."""
-    g = gold_with_national(spark, data_dir)
+    g = gold_with_national(spark, data_dir, silver)
     g = g.filter(F.col("value").isNotNull() & (F.col("city") != "") & F.col("variable").isNotNull() & F.col("date").isNotNull())
     return g.distinct().orderBy("city", "variable", "date", "district")
 
@@ -133,8 +134,8 @@ def refresh_steps() -> list[RefreshStep]:
         ("silver_employment", lambda s, d, out: silver_employment(read_table(s, d, "employment_rows"))),
         ("silver_accidents", lambda s, d, out: silver_accidents(read_table(s, d, "accident_records"))),
         ("silver_national", lambda s, d, out: silver_national_tables(read_table(s, d, "indicator_table_rows"))),
-        ("gold_indicators", lambda s, d, out: gold_indicators(s, d)),
-        ("semantic_observations", lambda s, d, out: semantic_observations(s, d)),
+        ("gold_indicators", lambda s, d, out: gold_indicators(s, d, out)),
+        ("semantic_observations", lambda s, d, out: semantic_observations(s, d, silver=out)),
         ("derived_indicators", lambda s, d, out: derived_indicators(s, d, out("semantic_observations").agg(F.max("extracted_at")).scalar())),
         ("serving_indicators", lambda s, d, out: serving_indicators(out("semantic_observations")).unionByName(out("derived_indicators"))),
     ]
