@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from indicia.functions.rows import ROW_MARKS, row_marks
 from indicia.operators import retrieval
-from indicia.operators.gold import gold_union
-from indicia.operators.mobility import monthly_accidents
+from indicia.operators.gold import gold_union, silver_from_raw
+from indicia.operators.mobility import monthly_accidents, observations_accidents
 from indicia.operators.silver import silver_accidents, silver_employment
 
 ACCIDENTS = ("source_file string, line_no int, municipio string, num_expediente string, fecha string, nk_any string, mes_any string, dia_mes string, "
@@ -32,6 +32,19 @@ def test_accidents_are_counted_once_without_shuffling_every_column(spark, capsys
     assert shuffles and not any("num_expediente" in line for line in shuffles)
 
 
+def test_accidents_are_shuffled_with_only_what_indicators_are_counted_by(spark, capsys):
+    row = ("f.csv", 1, "28079", "A", "05/03/2023", None, None, None, "Centro", "Choque", None, "Leve")
+    others = [(*row[:3], "B", *row[4:]), ("g.csv", *row[1:]), (*row[:8], "Este", *row[9:])]
+    data = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([row, row, *others], ACCIDENTS).write.parquet(f"{data}/accident_records.parquet")
+    daily = observations_accidents(silver_from_raw(spark, data)("silver_accidents"))
+    assert [(r.city, r.period, r.severity, r.accident_type, r.value) for r in daily.collect()] == [("Madrid", "2023-03-05", "Leve", "Choque", 4)]
+    capsys.readouterr()
+    daily.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert shuffles and not any(c in line for line in shuffles for c in ("source_file", "line_no", "district", "municipality_code"))
+
+
 def test_gold_rows_come_from_stored_silver_tables(spark, sf001):
     employment = silver_employment(spark.read.parquet(f"{sf001}/employment_rows.parquet"))
     stored = {"silver_employment": employment.limit(0), "silver_accidents": spark.sql("SELECT 'Madrid' AS city, DATE'2031-02-03' AS date")}
