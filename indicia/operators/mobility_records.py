@@ -14,16 +14,28 @@ from indicia.functions.text import blank_to_null
 from indicia.sources.tables import read_table
 
 
+def placed_files(tables: list[DataFrame]) -> DataFrame:
+    """The source files whose path names a city and a year.
+
+    The condition needs the number of a file's rows, so that Spark tests each
+    path once and not again for every row.
+    """
+    files = reduce(DataFrame.unionByName, [t.groupBy("source_file").agg(F.count("*").alias("n")) for t in tables])
+    named = F.when(F.col("n") > 0, city_of_path("source_file").isNotNull() & first_year("source_file").isNotNull())
+    return files.where(named).select("source_file").distinct()
+
+
 def gold_mobility_records(tables: list[DataFrame]) -> DataFrame:
     """Distinct rows per source file over all tables, for files whose path names a city and a year."""
-    once = [t.select("source_file", *row_marks(t.columns)).distinct() for t in tables]
+    files = F.broadcast(placed_files(tables))
+    once = [t.join(files, "source_file", "left_semi").select("source_file", *row_marks(t.columns)).distinct() for t in tables]
     counts = reduce(DataFrame.unionByName, [t.groupBy("source_file").agg(F.count("*").alias("n")) for t in once])
     rows = counts.groupBy("source_file").agg(F.sum("n").cast("double").alias("value"))
     return rows.select(
         city_of_path("source_file").alias("city"), F.lit("").alias("district"), F.lit("mobility_resources_records").alias("variable"), "value",
         year_start(first_year("source_file")).alias("date"), F.lit("Municipal Open Data").alias("source"), F.lit(5).alias("quality_score"),
         F.lit("mobility").alias("category"), F.lit("records").alias("unit"), "source_file",
-    ).where("city IS NOT NULL AND date IS NOT NULL")
+    )
 
 
 def observations_bike_users(raw: DataFrame) -> DataFrame:

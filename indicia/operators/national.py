@@ -139,14 +139,25 @@ def _by_kind(kind: Column, field: int) -> Column:
 
 
 def silver_national_tables(rows: DataFrame, cities: Cities = TARGET_CITIES) -> DataFrame:
-    """City indicator rows from the five national tables, in one pass; provincial data labelled as proxies."""
-    staged = rows.select(
-        "municipios", "provincias", "periodo", "total",
+    """City indicator rows from the five national tables, in one pass; provincial data labelled as proxies.
+
+    Rows of other places go first, before the longer rules for names.
+    """
+    kind = F.col("kind")
+    provincial = kind.isin("consumer_prices", "business_units")
+    city = F.when(
+        provincial, city_by_province(F.regexp_extract(F.col("provincias"), r"([0-9]{2})", 1), cities)
+    ).otherwise(city_by_code(municipality_code("municipios"), cities))
+    placed = rows.withColumn(
+        "kind",
         F.when(F.col("pais_de_nacimiento").isNotNull(), F.lit("population"))
         .when(F.col("indicadores").isNotNull(), F.lit("urban_indicators"))
         .when(F.col("grupos_ecoicop").isNotNull(), F.lit("consumer_prices"))
         .when(F.col("estrato_de_asalariados").isNotNull(), F.lit("business_units"))
-        .when(F.col("tipo_de_dato").isNotNull() & F.col("municipios").isNotNull(), F.lit("rent_index")).alias("kind"),
+        .when(F.col("tipo_de_dato").isNotNull() & F.col("municipios").isNotNull(), F.lit("rent_index")),
+    ).withColumn("city", city).where("city IS NOT NULL")
+    staged = placed.select(
+        "municipios", "provincias", "periodo", "total", "kind", "city",
         (F.col("sexo").isNull() | (normalize_name(F.col("sexo")) == "total")).alias("_sex_total"),
         normalize_name(F.col("pais_de_nacimiento")).alias("_country"),
         normalize_name(F.col("indicadores")).alias("_label"),
@@ -160,8 +171,6 @@ def silver_national_tables(rows: DataFrame, cities: Cities = TARGET_CITIES) -> D
         _first_match(F.col("_group"), CPI_GROUPS).alias("_cpi"),
         (F.instr(F.col("_type"), "variacion") > 0).alias("_change"),
     )
-    kind = F.col("kind")
-    provincial = kind.isin("consumer_prices", "business_units")
     keep = (
         F.when(kind == "population", F.col("_sex_total") & (F.col("_country") == "total"))
         .when(kind == "urban_indicators", F.col("_sex_total"))
@@ -193,12 +202,9 @@ def silver_national_tables(rows: DataFrame, cities: Cities = TARGET_CITIES) -> D
         .when(kind == "business_units", F.lit("business"))
         .when(kind == "rent_index", F.lit("housing"))
     )
-    city = F.when(
-        provincial, city_by_province(F.regexp_extract(F.col("provincias"), r"([0-9]{2})", 1), cities)
-    ).otherwise(city_by_code(municipality_code("municipios"), cities))
     place = F.when(provincial, F.col("provincias")).otherwise(F.col("municipios"))
     out = staged.filter(keep).select(
-        kind.alias("table_kind"), city.alias("city"), year_start(first_year("periodo")).alias("date"),
+        kind.alias("table_kind"), "city", year_start(first_year("periodo")).alias("date"),
         variable.alias("variable"), parse_locale_number("total").alias("value"),
         _by_kind(kind, 1).alias("source"), _by_kind(kind, 2).cast("int").alias("quality_score"),
         category.alias("category"), unit.alias("unit"), _by_kind(kind, 3).alias("territorial_scope"),
@@ -206,7 +212,7 @@ def silver_national_tables(rows: DataFrame, cities: Cities = TARGET_CITIES) -> D
         F.format_string("%s, dato publicado para %s.", _by_kind(kind, 1), place).alias("notes"),
     )
     return out.filter(
-        F.col("city").isNotNull() & F.col("variable").isNotNull() & F.col("value").isNotNull() & F.col("date").isNotNull()
+        F.col("variable").isNotNull() & F.col("value").isNotNull() & F.col("date").isNotNull()
     ).distinct()
 
 

@@ -8,6 +8,7 @@ from indicia.functions.rows import ROW_MARKS, row_marks
 from indicia.operators import retrieval
 from indicia.operators.gold import gold_union, silver_from_raw
 from indicia.operators.mobility import monthly_accidents, observations_accidents
+from indicia.operators.mobility_records import gold_mobility_records
 from indicia.operators.silver import silver_accidents, silver_employment
 
 ACCIDENTS = ("source_file string, line_no int, municipio string, num_expediente string, fecha string, nk_any string, mes_any string, dia_mes string, "
@@ -45,6 +46,18 @@ def test_accidents_are_shuffled_with_only_what_indicators_are_counted_by(spark,
     assert shuffles and not any(c in line for line in shuffles for c in ("source_file", "line_no", "district", "municipality_code"))
 
 
+def test_paths_are_tested_once_per_file_and_not_for_every_row(spark, capsys):
+    rows = [("m/madrid/a_2023.csv", 1), ("m/madrid/a_2023.csv", 1), ("m/madrid/a_2023.csv", 2), ("m/madrid/a.csv", 1), ("m/a_2023.csv", 1), (None, 1)]
+    raw = spark.createDataFrame(rows, "source_file string, line_no int")
+    counts = gold_mobility_records([raw, raw.limit(1)])
+    assert [(r.city, r.date.year, r.value) for r in counts.collect()] == [("Madrid", 2023, 3.0)]
+    capsys.readouterr()
+    gold_mobility_records([raw]).explain()
+    plan = capsys.readouterr().out.splitlines()
+    above = [over for over, line in zip(plan, plan[1:]) if "Scan" in line]
+    assert above and not any("barcelona" in line for line in above)
+
+
 def test_gold_rows_come_from_stored_silver_tables(spark, sf001):
     employment = silver_employment(spark.read.parquet(f"{sf001}/employment_rows.parquet"))
     stored = {"silver_employment": employment.limit(0), "silver_accidents": spark.sql("SELECT 'Madrid' AS city, DATE'2031-02-03' AS date")}
